@@ -16,18 +16,20 @@ def bfs_hops(edges: DataFrame, source: DataFrame, src: str = "src", dst: str = "
     stays one round deep. The loop runs once per level of the search, never per row.
     Returns ``vertex`` and ``hops`` (INT).
     """
-    pairs = edges.select(F.col(src).alias("__from"), F.col(dst).alias("vertex")).distinct()
-    reached = source.select("vertex", F.lit(0).alias("hops")).checkpoint()
-    frontier = reached
+    pairs = edges.select(F.col(src).alias("__from"), F.col(dst).alias("__to")).distinct()
+    reached = source.select(F.col("vertex"), F.lit(0).alias("hops")).checkpoint()
+    frontier = reached.select(F.col("vertex").alias("__at"))
     level = 0
     while max_hops is None or level < max_hops:
         level += 1
-        step = (frontier.join(pairs, frontier["vertex"] == pairs["__from"])
-                .select(pairs["vertex"]).distinct()
-                .join(reached.select("vertex"), "vertex", "left_anti")
-                .select("vertex", F.lit(level).alias("hops")))
-        frontier = step.checkpoint()
-        if frontier.isEmpty():
+        step = (frontier.join(pairs, F.col("__at") == F.col("__from"))
+                .select(F.col("__to").alias("vertex")).distinct()
+                .join(reached.select(F.col("vertex").alias("__seen")),
+                      F.col("vertex") == F.col("__seen"), "left_anti")
+                .select("vertex", F.lit(level).alias("hops"))
+                .checkpoint())
+        if step.isEmpty():
             break
-        reached = reached.unionByName(frontier).checkpoint()
+        reached = reached.unionByName(step).checkpoint()
+        frontier = step.select(F.col("vertex").alias("__at"))
     return reached
