@@ -157,3 +157,13 @@ QUALIFY row_number() OVER (
   PARTITION BY flight_date, reporting_airline, flight_number_reporting_airline, origin
   ORDER BY ingested_at DESC, flight_id DESC) = 1
 """
+
+DAILY_DEPARTURES_LATE_CUTOFF_SQL = f"""
+WITH dated AS (
+  SELECT flight_id, origin, ingested_at, {_loose_date('flight_date')} AS flight_date FROM flights
+)
+SELECT origin, flight_date, count(DISTINCT flight_id) AS departures
+FROM dated
+WHERE flight_date IS NOT NULL AND ingested_at < CAST(flight_date + INTERVAL 8 DAY AS TIMESTAMP)
+GROUP BY origin, flight_date
+"""
