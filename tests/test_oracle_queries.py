@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_bag
+from tests.conftest import duck_for
 from tidewater.plans import accounts, accounts_sql, employees, employees_sql, flights, flights_sql, text, text_sql
 
 CASES = [
@@ -71,3 +72,14 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_query_matches_duckdb(spark, sf001, duck, query, sql):
     assert_same_bag(query(spark, sf001), duck, sql)
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd):
+    return duck_for(odd)
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_query_matches_duckdb_on_odd_rows(spark, odd, duck_odd, query, sql):
+    """The same checks on tables with extra nulls, repeated rows and repeated keys."""
+    assert_same_bag(query(spark, odd), duck_odd, sql)
