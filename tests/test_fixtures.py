@@ -450,3 +450,20 @@ def test_integer_sequences(spark):
     assert [r.value for r in integer_sequence(spark, 3, start=1).collect()] == [1, 2, 3]
     assert integer_sequence(spark, 0).count() == 0
     assert integer_sequence(spark, -2).count() == 0
+
+
+def test_plain_function_combiner_equals_native_max(spark, small):
+    from tidewater.operators.custom import FunctionCombiner, aggregate_by_key
+
+    emp = employees.read_employees(spark, small).repartition(6)
+    got = aggregate_by_key(emp, ["dept_id"], "id", FunctionCombiner(max, "bigint"), max_keys_per_task=4)
+    want = emp.groupBy("dept_id").agg(F.max("id").alias("value"))
+    assert rows(got, "dept_id", "value") == rows(want, "dept_id", "value")
+
+
+def test_scalar_function_runs_vectorised(spark):
+    from tidewater.operators.custom import scalar_function
+
+    shout = scalar_function(lambda s: s.str.upper(), "string")
+    df = spark.createDataFrame([("ab",), (None,)], "value string")
+    assert [r[0] for r in df.select(shout("value")).collect()] == ["AB", None]

@@ -38,6 +38,8 @@ CASES = [
     (flights.flights_typed_projection, flights_sql.FLIGHTS_TYPED_PROJECTION_SQL),
     (flights.flights_airport_altitude_pairs, flights_sql.FLIGHTS_AIRPORT_ALTITUDE_PAIRS_SQL),
     (flights.flights_altitude_diff_by_origin, flights_sql.FLIGHTS_ALTITUDE_DIFF_BY_ORIGIN_SQL),
+    (flights.flights_altitude_diff_sql, flights_sql.FLIGHTS_ALTITUDE_DIFF_BY_ORIGIN_SQL),
+    (flights.flights_numeric_means_frame, flights_sql.FLIGHTS_NUMERIC_MEANS_BY_ORIGIN_SQL),
     (flights.route_altitude_profile, flights_sql.ROUTE_ALTITUDE_PROFILE_SQL),
     (flights.flights_numeric_means_by_origin, flights_sql.FLIGHTS_NUMERIC_MEANS_BY_ORIGIN_SQL),
     (flights.route_flight_counts, flights_sql.ROUTE_FLIGHT_COUNTS_SQL),

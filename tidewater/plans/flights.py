@@ -263,6 +263,26 @@ def flights_numeric_means_by_origin(spark: SparkSession, tables_dir: str) -> Dat
                                     for c in ("flight_number_reporting_airline", "elapse_time", "distance")])
 
 
+def flights_altitude_diff_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The altitude job written in Spark SQL over the typed flights and the airports."""
+    return altitude_diff_sql(spark, read_flights(spark, tables_dir), read_airports(spark, tables_dir))
+
+
+def flights_numeric_means_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The grouped mean of the typed flights written as pandas-style frame code.
+
+    The frame is a pandas-on-Spark view of the whole table, so ``groupby().mean()`` is one
+    distributed aggregation, equal to ``flights_numeric_means_by_origin``.
+    """
+    from tidewater.operators.custom import frame_transform
+
+    typed = qualifying_flights(read_flights(spark, tables_dir)).select(
+        "origin", "flight_number_reporting_airline", "elapse_time", "distance")
+    means = frame_transform(typed, lambda frame: frame.groupby("origin").mean(), index_columns=["origin"])
+    return means.select("origin", *[F.col(c).cast("double").alias(c)
+                                    for c in ("flight_number_reporting_airline", "elapse_time", "distance")])
+
+
 def route_altitude_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair count and mean absolute altitude difference per origin and destination."""
     pairs = altitude_pairs(qualifying_flights(read_flights(spark, tables_dir)), read_airports(spark, tables_dir))
