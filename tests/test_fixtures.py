@@ -467,3 +467,32 @@ def test_scalar_function_runs_vectorised(spark):
     shout = scalar_function(lambda s: s.str.upper(), "string")
     df = spark.createDataFrame([("ab",), (None,)], "value string")
     assert [r[0] for r in df.select(shout("value")).collect()] == ["AB", None]
+
+
+def test_whitespace_only_number_is_quarantined(spark):
+    raw = spark.createDataFrame([("1", " ", "1500.00", "0.00", None), ("2", "", "1500.00", "0.00", None)],
+                                "flight_id string, actual_elapsed_time string, distance string, "
+                                "cancelled string, dep_delay string")
+    for name in flights.FEED_COLUMNS:
+        if name not in raw.columns:
+            raw = raw.withColumn(name, F.lit(None).cast("string"))
+    clean, bad = flights.ingest_feed(raw.select(*flights.FEED_COLUMNS))
+    assert [r.flight_id for r in bad.collect()] == ["1"]
+    assert [r.flight_id for r in clean.collect()] == [2]
+
+
+def test_minimum_four_ways_agree(spark, small):
+    """Earliest date per department: native min, a reduced grouped list, a fold from a
+    ceiling, and a user combiner give the same answer."""
+    from tidewater.operators.custom import FunctionCombiner, aggregate_by_key
+
+    emp = employees.read_employees(spark, small).filter(F.col("joining_date").isNotNull())
+    native = emp.groupBy("dept_id").agg(F.min("joining_date").alias("d"))
+    listed = emp.groupBy("dept_id").agg(F.collect_list(F.struct("id", "joining_date")).alias("rows")) \
+        .select("dept_id", F.array_min(F.transform("rows", lambda r: r["joining_date"])).alias("d"))
+    folded = emp.groupBy("dept_id").agg(employees.earliest_with_ceiling("joining_date", "9999-99-99").alias("d"))
+    combined = aggregate_by_key(emp.repartition(4), ["dept_id"], "joining_date", FunctionCombiner(min, "string")) \
+        .withColumnRenamed("value", "d")
+    want = rows(native, "dept_id", "d")
+    for other in (listed, folded, combined):
+        assert rows(other, "dept_id", "d") == want

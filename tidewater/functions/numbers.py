@@ -25,7 +25,7 @@ def is_unparsable_number(text: Column | str) -> Column:
     raw = _col(text)
     return (
         raw.isNotNull()
-        & (F.trim(raw) != F.lit(""))
+        & (raw != F.lit(""))
         & (raw != F.lit("NaN"))
         & raw.try_cast("double").isNull()
     )

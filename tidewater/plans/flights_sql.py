@@ -139,11 +139,11 @@ SELECT flight_id, flight_date, reporting_airline, flight_number_reporting_airlin
        {_num('dep_delay')} AS dep_delay, tail_number, source_file, ingested_at
 FROM flights
 WHERE NOT (
-  (actual_elapsed_time IS NOT NULL AND trim(actual_elapsed_time) <> '' AND actual_elapsed_time <> 'NaN'
+  (actual_elapsed_time IS NOT NULL AND actual_elapsed_time <> '' AND actual_elapsed_time <> 'NaN'
      AND TRY_CAST(actual_elapsed_time AS DOUBLE) IS NULL)
-  OR (distance IS NOT NULL AND trim(distance) <> '' AND distance <> 'NaN' AND TRY_CAST(distance AS DOUBLE) IS NULL)
-  OR (cancelled IS NOT NULL AND trim(cancelled) <> '' AND cancelled <> 'NaN' AND TRY_CAST(cancelled AS DOUBLE) IS NULL)
-  OR (dep_delay IS NOT NULL AND trim(dep_delay) <> '' AND dep_delay <> 'NaN' AND TRY_CAST(dep_delay AS DOUBLE) IS NULL)
+  OR (distance IS NOT NULL AND distance <> '' AND distance <> 'NaN' AND TRY_CAST(distance AS DOUBLE) IS NULL)
+  OR (cancelled IS NOT NULL AND cancelled <> '' AND cancelled <> 'NaN' AND TRY_CAST(cancelled AS DOUBLE) IS NULL)
+  OR (dep_delay IS NOT NULL AND dep_delay <> '' AND dep_delay <> 'NaN' AND TRY_CAST(dep_delay AS DOUBLE) IS NULL)
 )
 """
 
