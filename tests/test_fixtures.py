@@ -496,3 +496,35 @@ def test_minimum_four_ways_agree(spark, small):
     want = rows(native, "dept_id", "d")
     for other in (listed, folded, combined):
         assert rows(other, "dept_id", "d") == want
+
+
+def test_cogroup_user_function_gives_the_default_lookup(spark, small):
+    """A user function over each department id's employees and department records,
+    taking the last name or an empty one, equals the native default lookup."""
+    import pandas as pd
+
+    from tidewater.operators.custom import apply_to_cogroups
+
+    def attach(key, emp, dept):
+        name = max(dept["dept_name"]) if len(dept) else ""
+        return emp.assign(dept_name=name)[employees.EMPLOYEE_COLUMNS + ["dept_name"]] if len(emp) \
+            else pd.DataFrame(columns=employees.EMPLOYEE_COLUMNS + ["dept_name"])
+
+    emp, dept = employees.read_employees(spark, small), employees.read_departments(spark, small)
+    known = emp.filter(F.col("dept_id").isNotNull())
+    got = apply_to_cogroups(known, dept, ["dept_id"], ["id"], attach,
+                            "id long, name string, joining_date string, dept_id string, is_active boolean, "
+                            "dept_name string")
+    want = employees.with_last_department(known, dept)
+    cols = employees.EMPLOYEE_COLUMNS + ["dept_name"]
+    assert rows(got, *cols) == rows(want, *cols)
+
+
+def test_jobs_compose_with_transform(spark, capsys):
+    from tidewater.sources.literal import show_rows
+
+    df = spark.createDataFrame([("  a b ",), ("",), ("b\r",)], "value string")
+    counts = df.transform(text.clean).transform(text.word_counts, "ascii")
+    assert rows(counts, "word", "count") == [("a", 1), ("b", 2)]
+    show_rows(counts, 1)
+    assert '"count":' in capsys.readouterr().out

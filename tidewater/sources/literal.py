@@ -28,3 +28,8 @@ def rows_as_json(df: DataFrame) -> DataFrame:
     a bounded sample with ``rows_as_json(df).show(n, truncate=False)``.
     """
     return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
+
+
+def show_rows(df: DataFrame, n: int = 20) -> None:
+    """Print at most ``n`` rows as JSON lines; only those rows reach the driver."""
+    rows_as_json(df).show(n, truncate=False)
