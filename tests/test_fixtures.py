@@ -528,3 +528,10 @@ def test_jobs_compose_with_transform(spark, capsys):
     assert rows(counts, "word", "count") == [("a", 1), ("b", 2)]
     show_rows(counts, 1)
     assert '"count":' in capsys.readouterr().out
+
+
+def test_table_function_and_batch_expander_agree(spark, small):
+    lines = text.read_lines(spark, small)
+    a = text.user_tokenized_words(lines).groupBy("word").count()
+    b = text.table_function_words(lines).groupBy("word").count()
+    assert rows(a, "word", "count") == rows(b, "word", "count")

@@ -14,6 +14,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -169,24 +171,28 @@ def dept_latest_joining_user_aggregate(spark: SparkSession, tables_dir: str) ->
     return aggregate_by_key(employees, ["dept_id"], "joining_date", LatestDateAndCount())
 
 
-def department_summary(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+SUMMARY_SCHEMA = pa.schema([("dept_id", pa.string()), ("employees", pa.int64()),
+                            ("earliest", pa.string()), ("latest", pa.string())])
+
+
+def department_summary(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Group function: row count and earliest/latest non-empty joining date of one department.
 
     Consumes the group batch by batch, so memory does not grow with the group.
     """
     rows, low, high = 0, None, None
-    for pdf in batches:
-        rows += len(pdf)
-        dates = pdf["joining_date"].dropna()
-        dates = dates[dates != ""]
+    for batch in batches:
+        rows += batch.num_rows
+        dates = batch.column("joining_date")
+        dates = pc.filter(dates, pc.and_(pc.is_valid(dates), pc.not_equal(dates, "")))
         if len(dates):
-            lo, hi = dates.min(), dates.max()
+            extremes = pc.min_max(dates)
+            lo, hi = extremes["min"].as_py(), extremes["max"].as_py()
             low = lo if low is None or lo < low else low
             high = hi if high is None or hi > high else high
-    dept_id = key[0] if key else None
-    if dept_id is not None and pd.isna(dept_id):
-        dept_id = None
-    yield pd.DataFrame({"dept_id": [dept_id], "employees": [rows], "earliest": [low], "latest": [high]})
+    dept_id = key[0].as_py() if key else None
+    yield pa.RecordBatch.from_pydict({"dept_id": [dept_id], "employees": [rows], "earliest": [low],
+                                      "latest": [high]}, schema=SUMMARY_SCHEMA)
 
 
 def dept_group_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:

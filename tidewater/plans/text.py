@@ -10,6 +10,7 @@ during the same pass that writes the counts, so they cost no extra scan.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -24,7 +25,7 @@ from tidewater.functions.text import (
     utf8_length,
     utf16_length,
 )
-from tidewater.operators.custom import explode_with, table_function
+from tidewater.operators.custom import explode_with, flat_map_values, table_function
 from tidewater.sources.files import read_table, read_text_lines, write_text
 
 SMALL_WORD_LENGTH = 9
@@ -225,26 +226,37 @@ def line_length_quantiles_approx(spark: SparkSession, tables_dir: str, accuracy:
 # User tokenizer as a table function
 # ---------------------------------------------------------------------------------------
 
-class ContractionWords:
-    """Table function: the contraction-rule words of one line, each flagged when small.
+CONTRACTION_WORD = re.compile(r"[a-zA-Z]+(?:'[a-z])?")
+
 
-    Emits ``(word, small)`` rows; ``small`` is true for words shorter than the
-    small-word length. The small-word total is an aggregate over the emitted rows, so it
-    is exact whatever the task split or retries.
+def contraction_words(line: str | None, small_word_length: int = SMALL_WORD_LENGTH):
+    """User tokenizer: the contraction-rule words of one line, each flagged when small.
+
+    Yields ``(word, small)``; ``small`` is true for words shorter than the small-word
+    length. The small-word total is an aggregate over the emitted rows, so it is exact
+    whatever the task split or retries.
     """
+    if line is None:
+        return
+    for match in CONTRACTION_WORD.finditer(line):
+        word = match.group(0)
+        yield word, len(word) < small_word_length
+
+
+class ContractionWords:
+    """The same tokenizer as a Spark table function (``eval`` yields the rows)."""
 
     def eval(self, line: str, small_word_length: int = SMALL_WORD_LENGTH):
-        if line is None:
-            return
-        import re
+        yield from contraction_words(line, small_word_length)
+
 
-        for match in re.finditer(r"[a-zA-Z]+(?:'[a-z])?", line):
-            word = match.group(0)
-            yield word, len(word) < small_word_length
+def user_tokenized_words(lines: DataFrame, tokenizer=contraction_words, column: str = "value") -> DataFrame:
+    """Apply a user tokenizer (a function of one line yielding (word, small) rows) to every line."""
+    return flat_map_values(lines, column, tokenizer, "word string, small boolean")
 
 
-def user_tokenized_words(lines: DataFrame, udtf=None, column: str = "value") -> DataFrame:
-    """Apply a user table function to each line; it emits zero or more (word, small) rows."""
+def table_function_words(lines: DataFrame, udtf=None, column: str = "value") -> DataFrame:
+    """The same expansion through a Spark table function joined laterally to the lines."""
     fn = udtf or table_function(ContractionWords, "word string, small boolean")
     return explode_with(lines.select(column), fn, column).select("word", "small")
 
