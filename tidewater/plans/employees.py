@@ -226,7 +226,8 @@ def _referenced_ids(employees: DataFrame, departments: DataFrame) -> DataFrame:
     The employees are semi-joined against the broadcast id list first, so the distinct
     that follows is bounded by the number of departments, not of employees.
     """
-    ids = checked_broadcast(departments.select(F.col("id").alias("__id")).distinct())
+    ids = checked_broadcast(departments.select(F.col("id").alias("__id")).distinct(),
+                            bound_by=departments.select("id"))
     used = employees.select("dept_id").join(ids, F.col("dept_id") == F.col("__id"), "left_semi")
     return used.distinct()
 
@@ -242,7 +243,7 @@ def departments_without_employees(spark: SparkSession, tables_dir: str) -> DataF
 def quarantine_unknown_departments(employees: DataFrame, departments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split employees into (matched, quarantined); quarantined rows carry a ``reason``."""
     ids = checked_broadcast(departments.select(F.col("id").alias("__id")).distinct()
-                            .withColumn("__known", F.lit(True)))
+                            .withColumn("__known", F.lit(True)), bound_by=departments.select("id"))
     marked = employees.join(ids, employees["dept_id"] == ids["__id"], "left")
     reason = (F.when(F.col("dept_id").isNull(), F.lit("null_dept_id"))
               .when(F.col("__known").isNull(), F.lit("unknown_dept_id")))
@@ -277,7 +278,8 @@ def dept_headcount_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     one row per employee and name, and plain counts finish the job.
     """
     employees, departments = read_employees(spark, tables_dir), read_departments(spark, tables_dir)
-    names = checked_broadcast(departments.select(F.col("id").alias("__id"), "dept_name").distinct())
+    names = checked_broadcast(departments.select(F.col("id").alias("__id"), "dept_name").distinct(),
+                              bound_by=departments.select("id"))
     pairs = employees.join(names, employees["dept_id"] == names["__id"])
     members = pairs.select("dept_name", "id", "is_active").distinct()
     return members.groupBy("dept_name").agg(

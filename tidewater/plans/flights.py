@@ -156,7 +156,7 @@ def qualifying_flights(raw: DataFrame) -> DataFrame:
 def _altitudes(airports: DataFrame) -> DataFrame:
     """Airport codes with a known altitude, ready to broadcast."""
     return checked_broadcast(
-        airports.filter(F.col("altitude").isNotNull()).select("iata", "altitude"))
+        airports.filter(F.col("altitude").isNotNull()).select("iata", "altitude"), bound_by=airports.select("iata"))
 
 
 def altitude_pairs(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -344,7 +344,7 @@ def daily_flight_counts_filled(spark: SparkSession, tables_dir: str, year: int =
 
 
 def _known_codes(airports: DataFrame) -> DataFrame:
-    return checked_broadcast(airports.select("iata").distinct())
+    return checked_broadcast(airports.select("iata").distinct(), bound_by=airports.select("iata"))
 
 
 def flights_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
