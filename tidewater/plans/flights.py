@@ -480,14 +480,16 @@ def merge_corrections(spark: SparkSession, updates: DataFrame, table_path: str)
     the shared checkpoint folder before the table is overwritten, so the write never reads
     the files it replaces.
     """
+    from pyspark.errors import AnalysisException
+
     from tidewater.session import checkpoint_root
 
     checkpoint_root(spark)
     try:
         existing = spark.read.parquet(table_path).select(*FEED_COLUMNS)
         combined = existing.unionByName(updates.select(*FEED_COLUMNS))
-    except Exception as err:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
         combined = updates.select(*FEED_COLUMNS)
     merged = latest_per_flight(combined).checkpoint()

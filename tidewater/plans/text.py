@@ -326,9 +326,7 @@ def run_word_count(spark: SparkSession, input_pattern: str, output_path: str,
 
 def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
     """Parse ``word: count`` lines back into (word, count)."""
-    lines = read_text_lines(spark, path)
-    parts = F.regexp_extract_all("value", F.lit(r"^(.*): (-?\d+)$"), 0)
-    return lines.select(
-        F.regexp_extract("value", r"^(.*): (-?\d+)$", 1).alias("word"),
-        F.regexp_extract("value", r"^(.*): (-?\d+)$", 2).cast("long").alias("count"),
-    ).filter(F.size(parts) > 0)
+    line = r"^(.*): (-?\d+)$"
+    lines = read_text_lines(spark, path).filter(F.col("value").rlike(line))
+    return lines.select(F.regexp_extract("value", line, 1).alias("word"),
+                        F.regexp_extract("value", line, 2).cast("long").alias("count"))

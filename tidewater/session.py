@@ -34,7 +34,7 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **conf}.items():
-        builder = builder.config(key.replace("__", "."), value)
+        builder = builder.config(key, value)
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
