@@ -389,6 +389,9 @@ def test_altitude_job_from_csv_files(spark, scratch, fixture_files):
     assert feed.filter(F.col("origin_city_name") == "Alpha, AL").count() == 4
     sql_form = flights.altitude_diff_sql(spark, feed, spark.read.parquet(airports))
     assert rows(sql_form, "origin", "abs_altitude_diff") == [("AAA", 310.0), ("BBB", 500.0)]
+    sql_job = flights.run_altitude_job(spark, f"{csv_dir}/*.csv", airports, os.path.join(scratch, "out_sql"),
+                                       use_sql=True)
+    assert rows(sql_job, "origin", "abs_altitude_diff") == [("AAA", 310.0), ("BBB", 500.0)]
 
 
 def test_altitude_limit_caps_pairs(spark, small):

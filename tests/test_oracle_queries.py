@@ -51,6 +51,8 @@ CASES = [
     (flights.airport_hops_from_hub, flights_sql.AIRPORT_HOPS_FROM_HUB_SQL),
     (flights.flights_csv_ingest, flights_sql.FLIGHTS_CSV_INGEST_SQL),
     (flights.flights_dedup_redeliveries, flights_sql.FLIGHTS_DEDUP_REDELIVERIES_SQL),
+    (flights.flights_csv_quarantine, flights_sql.FLIGHTS_CSV_QUARANTINE_SQL),
+    (text.line_stats_by_file, text_sql.LINE_STATS_BY_FILE_SQL),
     (flights.flights_upsert_corrections, flights_sql.FLIGHTS_UPSERT_CORRECTIONS_SQL),
     (text.word_count_unicode, text_sql.WORD_COUNT_UNICODE_SQL),
     (text.word_count_contraction, text_sql.WORD_COUNT_CONTRACTION_SQL),

@@ -213,15 +213,19 @@ def altitude_diff_sql(spark: SparkSession, flights: DataFrame, airports: DataFra
 
 def run_altitude_job(spark: SparkSession, flights_pattern: str, airports_path: str,
                      output_path: str, limit: int | None = None,
-                     order_by: list[str] | None = None) -> DataFrame:
+                     order_by: list[str] | None = None, use_sql: bool = False) -> DataFrame:
     """Read feed CSV files and the airports Parquet file, write the per-origin mean as CSV.
 
-    The output has a header row with ``origin`` first. Returns the written result read back.
+    The output has a header row with ``origin`` first. ``use_sql`` runs the SQL form of the
+    job (no limit). Returns the written result read back.
     """
     flights = read_flights_csv(spark, flights_pattern)
     airports = read_parquet(spark, airports_path, AIRPORT_SCHEMA)
-    result = mean_altitude_diff_by_origin(altitude_pairs(qualifying_flights(flights), airports),
-                                          limit, order_by)
+    if use_sql:
+        result = altitude_diff_sql(spark, flights, airports)
+    else:
+        result = mean_altitude_diff_by_origin(altitude_pairs(qualifying_flights(flights), airports),
+                                              limit, order_by)
     write_csv(result.select("origin", "abs_altitude_diff"), output_path)
     return (spark.read.option("header", "true").schema("origin STRING, abs_altitude_diff DOUBLE")
             .csv(output_path))
@@ -421,6 +425,13 @@ def flights_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean
 
 
+def flights_csv_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records whose numeric fields hold text that is not a number, with the first
+    offending field; the rows the typed load leaves out."""
+    _, quarantined = ingest_feed(read_flights(spark, tables_dir))
+    return quarantined.select(*FEED_COLUMNS, "bad_field")
+
+
 def run_csv_ingest(spark: SparkSession, pattern: str, table_path: str, quarantine_path: str) -> DataFrame:
     """Read feed CSV files by header name, write the typed table and the quarantine.
 

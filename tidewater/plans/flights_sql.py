@@ -167,3 +167,17 @@ FROM dated
 WHERE flight_date IS NOT NULL AND ingested_at < CAST(flight_date + INTERVAL 8 DAY AS TIMESTAMP)
 GROUP BY origin, flight_date
 """
+
+_FIELDS = ("actual_elapsed_time", "distance", "cancelled", "dep_delay")
+
+
+def _unparsable(column: str) -> str:
+    return (f"({column} IS NOT NULL AND {column} <> '' AND {column} <> 'NaN' "
+            f"AND TRY_CAST({column} AS DOUBLE) IS NULL)")
+
+
+FLIGHTS_CSV_QUARANTINE_SQL = f"""
+SELECT *, CASE {' '.join(f"WHEN {_unparsable(c)} THEN '{c}'" for c in _FIELDS)} END AS bad_field
+FROM flights
+WHERE {' OR '.join(_unparsable(c) for c in _FIELDS)}
+"""

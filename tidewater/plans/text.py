@@ -173,6 +173,18 @@ def line_length_stats_trimmed_utf16(spark: SparkSession, tables_dir: str) -> Dat
     return read_lines(spark, tables_dir).agg(*length_stat_columns(utf16_length(trim_control("value"))))
 
 
+def line_stats_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per text file: line count, raw UTF-8 length range and total, and blank lines under both rules."""
+    lines = read_lines(spark, tables_dir)
+    length = utf8_length("value")
+    return lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.min(length).alias("min_length"), F.max(length).alias("max_length"),
+        F.sum(length).cast("long").alias("sum_length"),
+        F.count_if(is_blank_unicode("value")).alias("blank_unicode"),
+        F.count_if(is_blank_trimmed("value")).alias("blank_trimmed"))
+
+
 def blank_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Empty and non-empty line counts under the White_Space rule and the trimming rule."""
     return read_lines(spark, tables_dir).agg(*blank_count_columns(F.col("value")))

@@ -103,3 +103,11 @@ WITH counts AS (
 SELECT CAST(row_number() OVER (ORDER BY count DESC, word ASC) AS INTEGER) AS rank, word, count
 FROM counts ORDER BY count DESC, word ASC LIMIT 100
 """
+
+LINE_STATS_BY_FILE_SQL = f"""
+SELECT file_name, count(*) AS lines, CAST(min(strlen(value)) AS BIGINT) AS min_length,
+       CAST(max(strlen(value)) AS BIGINT) AS max_length, CAST(sum(strlen(value)) AS BIGINT) AS sum_length,
+       count(*) FILTER (WHERE regexp_full_match(value, {_WHITE_SPACE})) AS blank_unicode,
+       count(*) FILTER (WHERE {_TRIMMED} = '') AS blank_trimmed
+FROM text_lines GROUP BY file_name
+"""
