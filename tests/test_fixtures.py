@@ -538,3 +538,13 @@ def test_table_function_and_batch_expander_agree(spark, small):
     a = text.user_tokenized_words(lines).groupBy("word").count()
     b = text.table_function_words(lines).groupBy("word").count()
     assert rows(a, "word", "count") == rows(b, "word", "count")
+
+
+def test_infinity_and_nan_text_are_not_numbers(spark):
+    from tidewater.functions.numbers import is_unparsable_number, parse_decimal_text
+
+    df = spark.createDataFrame([("1500.00",), ("NaN",), ("Infinity",), ("-1e3",), ("",), (None,), ("12x",)],
+                               "v string")
+    got = [tuple(r) for r in df.select(parse_decimal_text("v"), is_unparsable_number("v")).collect()]
+    assert got == [(1500.0, False), (None, False), (None, True), (-1000.0, False), (None, False),
+                   (None, False), (None, True)]

@@ -15,9 +15,11 @@ def parse_decimal_text(text: Column | str) -> Column:
 
     ``NaN`` must become null rather than a floating NaN: in Spark ``NaN > 1000`` is true
     and NaN sorts above every number, so a NaN distance would pass a distance filter.
+    ``Infinity`` text is not a decimal number either.
     """
     value = _col(text).try_cast("double")
-    return F.when(F.isnan(value), F.lit(None).cast("double")).otherwise(value)
+    return F.when(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.lit(None).cast("double")) \
+        .otherwise(value)
 
 
 def is_unparsable_number(text: Column | str) -> Column:
@@ -27,5 +29,5 @@ def is_unparsable_number(text: Column | str) -> Column:
         raw.isNotNull()
         & (raw != F.lit(""))
         & (raw != F.lit("NaN"))
-        & raw.try_cast("double").isNull()
+        & (raw.try_cast("double").isNull() | (F.abs(raw.try_cast("double")) == F.lit(float("inf"))))
     )

@@ -6,7 +6,7 @@ Numbers stored as text are parsed with ``TRY_CAST``; NaN is mapped to null expli
 
 def _num(column: str) -> str:
     """Decimal text to DOUBLE; empty, NaN, null and unparsable text become NULL."""
-    return (f"(CASE WHEN isnan(TRY_CAST({column} AS DOUBLE)) THEN NULL "
+    return (f"(CASE WHEN isnan(TRY_CAST({column} AS DOUBLE)) OR isinf(TRY_CAST({column} AS DOUBLE)) THEN NULL "
             f"ELSE TRY_CAST({column} AS DOUBLE) END)")
 
 
@@ -132,21 +132,6 @@ walk(airport, hops) AS (
 SELECT airport, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY airport
 """
 
-FLIGHTS_CSV_INGEST_SQL = f"""
-SELECT flight_id, flight_date, reporting_airline, flight_number_reporting_airline, origin_city_name,
-       origin, dest_city_name, dest, {_num('actual_elapsed_time')} AS elapse_time,
-       CAST(trunc({_num('distance')}) AS BIGINT) AS distance, {_num('cancelled')} AS cancelled,
-       {_num('dep_delay')} AS dep_delay, tail_number, source_file, ingested_at
-FROM flights
-WHERE NOT (
-  (actual_elapsed_time IS NOT NULL AND actual_elapsed_time <> '' AND actual_elapsed_time <> 'NaN'
-     AND TRY_CAST(actual_elapsed_time AS DOUBLE) IS NULL)
-  OR (distance IS NOT NULL AND distance <> '' AND distance <> 'NaN' AND TRY_CAST(distance AS DOUBLE) IS NULL)
-  OR (cancelled IS NOT NULL AND cancelled <> '' AND cancelled <> 'NaN' AND TRY_CAST(cancelled AS DOUBLE) IS NULL)
-  OR (dep_delay IS NOT NULL AND dep_delay <> '' AND dep_delay <> 'NaN' AND TRY_CAST(dep_delay AS DOUBLE) IS NULL)
-)
-"""
-
 FLIGHTS_DEDUP_REDELIVERIES_SQL = """
 SELECT * FROM flights QUALIFY row_number() OVER (PARTITION BY flight_id) = 1
 """
@@ -173,7 +158,7 @@ _FIELDS = ("actual_elapsed_time", "distance", "cancelled", "dep_delay")
 
 def _unparsable(column: str) -> str:
     return (f"({column} IS NOT NULL AND {column} <> '' AND {column} <> 'NaN' "
-            f"AND TRY_CAST({column} AS DOUBLE) IS NULL)")
+            f"AND (TRY_CAST({column} AS DOUBLE) IS NULL OR isinf(TRY_CAST({column} AS DOUBLE))))")
 
 
 FLIGHTS_CSV_QUARANTINE_SQL = f"""
@@ -181,3 +166,12 @@ SELECT *, CASE {' '.join(f"WHEN {_unparsable(c)} THEN '{c}'" for c in _FIELDS)}
 FROM flights
 WHERE {' OR '.join(_unparsable(c) for c in _FIELDS)}
 """
+
+FLIGHTS_CSV_INGEST_SQL = f"""
+SELECT flight_id, flight_date, reporting_airline, flight_number_reporting_airline, origin_city_name,
+       origin, dest_city_name, dest, {_num('actual_elapsed_time')} AS elapse_time,
+       CAST(trunc({_num('distance')}) AS BIGINT) AS distance, {_num('cancelled')} AS cancelled,
+       {_num('dep_delay')} AS dep_delay, tail_number, source_file, ingested_at
+FROM flights
+WHERE NOT ({' OR '.join(_unparsable(c) for c in _FIELDS)})
+"""
