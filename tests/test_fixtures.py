@@ -234,6 +234,7 @@ def test_split_parts_are_disjoint_and_complete(spark, small, scratch):
     paths = employees.run_split(spark, f"{small}/employees.parquet", scratch)
     written = [spark.read.parquet(p) for p in paths]
     assert sum(w.count() for w in written) == emp.count()
+    assert all(w.columns == employees.EMPLOYEE_COLUMNS for w in written)
     assert rows(employees.employee_split_reunite(spark, small), "id", "name") == rows(emp, "id", "name")
 
 
@@ -427,10 +428,17 @@ def test_upsert_merge_is_idempotent(spark, small, scratch):
     first, second = feed.filter(F.col("flight_id") % 2 == 0), feed.filter(F.col("flight_id") % 2 == 1)
     flights.merge_corrections(spark, first, table)
     flights.merge_corrections(spark, second, table)
-    once = rows(spark.read.parquet(table), *flights.FEED_COLUMNS)
+    once = rows(flights.merge_corrections(spark, second.limit(0), table), *flights.FEED_COLUMNS)
     flights.merge_corrections(spark, feed, table)
-    assert rows(spark.read.parquet(table), *flights.FEED_COLUMNS) == once
+    assert rows(spark.read.schema(flights.FEED_SCHEMA).parquet(table), *flights.FEED_COLUMNS) == once
     assert once == rows(flights.flights_upsert_corrections(spark, small), *flights.FEED_COLUMNS)
+    # a merge touching one date rewrites only that date's partition
+    parts = {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("flight_date=")}
+    one_day = feed.filter(F.col("flight_date") == "2024-03-15")
+    flights.merge_corrections(spark, one_day, table)
+    after = {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("flight_date=")}
+    changed = [d for d in parts if parts[d] != after[d]]
+    assert changed == ["flight_date=2024-03-15"]
 
 
 def test_dedup_job_writes_table(spark, small, scratch):

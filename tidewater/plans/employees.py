@@ -351,13 +351,12 @@ def employee_split_reunite(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_split(spark: SparkSession, employees_path: str, output_dir: str,
               parts: int = SPLIT_PARTS, seed: int = SPLIT_SEED) -> list[str]:
-    """Write each part to its own folder ``<output_dir>/part=<i>``; return the folder paths."""
-    employees = spark.read.parquet(employees_path).select(*EMPLOYEE_COLUMNS)
-    paths = []
-    for i, part in enumerate(split(employees, parts, key="id", seed=seed)):
-        path = f"{output_dir.rstrip('/')}/part={i}"
-        part.write.mode("overwrite").parquet(path)
-        paths.append(path)
-    return paths
-
+    """Write the parts in one pass, each to its own folder ``<output_dir>/bucket=<i>``.
 
+    One scan feeds every part; each folder can be read or copied alone. Returns the
+    folder paths, one per part (a part without rows has no folder).
+    """
+    employees = spark.read.parquet(employees_path).select(*EMPLOYEE_COLUMNS)
+    assign_buckets(employees, parts, key="id", seed=seed).write.mode("overwrite") \
+        .partitionBy("bucket").parquet(output_dir)
+    return [f"{output_dir.rstrip('/')}/bucket={i}" for i in range(parts)]

@@ -483,26 +483,41 @@ def flights_upsert_corrections(spark: SparkSession, tables_dir: str) -> DataFram
     return latest_per_flight(read_flights(spark, tables_dir))
 
 
+FEED_SCHEMA = (
+    "flight_id BIGINT, flight_date STRING, reporting_airline STRING, flight_number_reporting_airline BIGINT, "
+    "origin_city_name STRING, origin STRING, dest_city_name STRING, dest STRING, actual_elapsed_time STRING, "
+    "distance STRING, cancelled STRING, dep_delay STRING, tail_number STRING, source_file STRING, "
+    "ingested_at TIMESTAMP_NTZ"
+)
+
+
 def merge_corrections(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
-    """Merge ``updates`` into the Parquet table at ``table_path`` (created when absent).
+    """Merge ``updates`` into the current-record table at ``table_path`` (created when absent).
 
     Matched flights are replaced by their later record, new flights are inserted; merging
-    the same input again leaves the table unchanged. The merged result is checkpointed to
-    the shared checkpoint folder before the table is overwritten, so the write never reads
-    the files it replaces.
+    the same input again leaves the table unchanged. The table is partitioned by the
+    flight date as stored (part of the flight key), so a merge reads and rewrites only the
+    dates present in ``updates``: the other partitions are neither scanned (the semi join
+    on the partition column prunes them) nor rewritten (dynamic partition overwrite). The
+    merged rows are checkpointed to the shared checkpoint folder before they replace the
+    partitions they were read from.
     """
     from pyspark.errors import AnalysisException
 
     from tidewater.session import checkpoint_root
 
     checkpoint_root(spark)
+    updates = updates.select(*FEED_COLUMNS)
     try:
-        existing = spark.read.parquet(table_path).select(*FEED_COLUMNS)
-        combined = existing.unionByName(updates.select(*FEED_COLUMNS))
+        existing = spark.read.schema(FEED_SCHEMA).parquet(table_path)
+        touched = checked_broadcast(updates.select("flight_date").distinct())
+        existing = existing.join(touched, "flight_date", "left_semi").select(*FEED_COLUMNS)
+        combined = existing.unionByName(updates)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        combined = updates.select(*FEED_COLUMNS)
+        combined = updates
     merged = latest_per_flight(combined).checkpoint()
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("flight_date").parquet(table_path))
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path).select(*FEED_COLUMNS)
