@@ -556,3 +556,42 @@ def test_infinity_and_nan_text_are_not_numbers(spark):
     got = [tuple(r) for r in df.select(parse_decimal_text("v"), is_unparsable_number("v")).collect()]
     assert got == [(1500.0, False), (None, False), (None, True), (-1000.0, False), (None, False),
                    (None, False), (None, True)]
+
+
+def test_batch_hooks_run_around_every_batch(spark, small, scratch):
+    import uuid
+
+    import pyarrow as pa
+
+    from tidewater.operators.custom import BatchProcessor, process_batches
+
+    log_dir = os.path.join(scratch, "hooks")
+    os.makedirs(log_dir)
+
+    class Logged(BatchProcessor):
+        def __init__(self):
+            self.path = os.path.join(log_dir, uuid.uuid4().hex)
+
+        def _log(self, event):
+            with open(self.path, "a") as fh:
+                fh.write(event + "\n")
+
+        def start_batch(self):
+            self._log("start")
+
+        def process(self, batch):
+            self._log(f"rows {batch.num_rows}")
+            return pa.RecordBatch.from_arrays([batch.column("account_id")], names=["account_id"])
+
+        def finish_batch(self):
+            self._log("finish")
+
+    data = accounts.read_accounts(spark, small).repartition(3)
+    out = process_batches(data, Logged, "account_id bigint")
+    assert out.count() == data.count()
+    events = [open(os.path.join(log_dir, f)).read().split("\n")[:-1] for f in os.listdir(log_dir)]
+    for log in events:
+        assert len(log) % 3 == 0
+        for i in range(0, len(log), 3):
+            assert log[i] == "start" and log[i + 1].startswith("rows ") and log[i + 2] == "finish"
+    assert sum(int(line.split()[1]) for log in events for line in log if line.startswith("rows")) == data.count()
