@@ -22,7 +22,7 @@ from tidewater.functions.numbers import is_unparsable_number, parse_decimal_text
 from tidewater.operators.aggregates import distinct_count_by, grouped_mean
 from tidewater.operators.graph import bfs_hops
 from tidewater.operators.joins import checked_broadcast
-from tidewater.sources.files import read_csv_by_header, read_parquet, read_table, write_csv
+from tidewater.sources.files import TABLE_SCHEMAS, read_csv_by_header, read_parquet, read_table, write_csv
 
 # Columns of the flights feed, in the order the typed table keeps them.
 FEED_COLUMNS = [
@@ -31,12 +31,7 @@ FEED_COLUMNS = [
     "distance", "cancelled", "dep_delay", "tail_number", "source_file", "ingested_at",
 ]
 
-FEED_SCHEMA = (
-    "flight_id BIGINT, flight_date STRING, reporting_airline STRING, flight_number_reporting_airline BIGINT, "
-    "origin_city_name STRING, origin STRING, dest_city_name STRING, dest STRING, actual_elapsed_time STRING, "
-    "distance STRING, cancelled STRING, dep_delay STRING, tail_number STRING, source_file STRING, "
-    "ingested_at TIMESTAMP_NTZ"
-)
+FEED_SCHEMA = TABLE_SCHEMAS["flights"]
 
 # Header names used by the public on-time performance CSV files, and the names used here.
 CSV_HEADER_NAMES = {
@@ -57,7 +52,7 @@ CSV_HEADER_NAMES = {
 NUMERIC_TEXT_FIELDS = {"actual_elapsed_time": "elapse_time", "distance": "distance",
                        "cancelled": "cancelled", "dep_delay": "dep_delay"}
 
-AIRPORT_SCHEMA = "iata STRING, name STRING, city STRING, country STRING, altitude BIGINT"
+AIRPORT_SCHEMA = TABLE_SCHEMAS["airports"]
 
 TYPED_PROJECTION_COLUMNS = ["flight_date", "flight_number_reporting_airline", "origin_city_name",
                             "origin", "dest_city_name", "dest", "elapse_time", "distance"]

@@ -11,18 +11,39 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Declared schemas of the tables the jobs read, so readers never infer them from file footers.
+TABLE_SCHEMAS = {
+    "flights": (
+        "flight_id BIGINT, flight_date STRING, reporting_airline STRING, flight_number_reporting_airline BIGINT, "
+        "origin_city_name STRING, origin STRING, dest_city_name STRING, dest STRING, actual_elapsed_time STRING, "
+        "distance STRING, cancelled STRING, dep_delay STRING, tail_number STRING, source_file STRING, "
+        "ingested_at TIMESTAMP_NTZ"),
+    "airports": "iata STRING, name STRING, city STRING, country STRING, altitude BIGINT",
+    "text_lines": "line_id BIGINT, file_name STRING, line_no BIGINT, value STRING",
+    "accounts": "account_id BIGINT, name STRING, age BIGINT, gender STRING, email STRING, is_active BOOLEAN",
+    "employees": "id BIGINT, name STRING, joining_date STRING, dept_id STRING, is_active BOOLEAN",
+    "departments": "id STRING, dept_name STRING",
+}
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read the Parquet table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+
+    Known tables are read with their declared schema (columns bound by name); others
+    take the schema stored in the files.
+    """
+    return read_parquet(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", TABLE_SCHEMAS.get(name))
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read Parquet files; with ``schema``, keep and type exactly the declared columns by name."""
-    df = spark.read.parquet(path)
+    """Read Parquet files; with ``schema``, exactly the declared columns, bound by name.
+
+    A declared schema also spares Spark reading file footers to infer one, which on a
+    folder of many files is a job of its own.
+    """
     if schema is None:
-        return df
-    struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in struct.fields])
+        return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_text_lines(spark: SparkSession, pattern: str, with_file_name: bool = False) -> DataFrame:
