@@ -14,9 +14,11 @@ def bfs_hops(edges: DataFrame, source: DataFrame, src: str = "src", dst: str = "
     start vertex in column ``vertex``. Each round joins the current frontier to the
     edges, keeps vertices not yet reached, and checkpoints the reached set so the plan
     stays one round deep. The loop runs once per level of the search, never per row.
-    Returns ``vertex`` and ``hops`` (INT).
+    The distinct edge list is checkpointed once before the first round, so rounds join
+    against it instead of re-deriving it from its source (which for a route network means
+    re-scanning every flight). Returns ``vertex`` and ``hops`` (INT).
     """
-    pairs = edges.select(F.col(src).alias("__from"), F.col(dst).alias("__to")).distinct()
+    pairs = edges.select(F.col(src).alias("__from"), F.col(dst).alias("__to")).distinct().checkpoint()
     reached = source.select(F.col("vertex"), F.lit(0).alias("hops")).checkpoint()
     frontier = reached.select(F.col("vertex").alias("__at"))
     level = 0
