@@ -13,4 +13,13 @@ Every operator is a plain function over DataFrames or Columns, so jobs compose w
 ``DataFrame.transform`` and Spark's optimizer sees one declarative plan.
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
+
+# User functions defined here (aggregates, group functions, tokenizers, batch processors)
+# run in Spark's Python workers. Pickling this package by value ships their code with
+# each task, so executors need no installed copy of it.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
