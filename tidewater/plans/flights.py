@@ -345,6 +345,7 @@ def daily_flight_counts_filled(spark: SparkSession, tables_dir: str, year: int =
         F.col("flight_date").between(F.lit(first), F.lit(last)))
     counts = distinct_count_by(dated, ["flight_date"], "flight_id", "flights")
     calendar = _calendar(spark, first, last)
+    # counts has at most one row per day of the year (the filter above), so its size is fixed
     return (calendar.join(F.broadcast(counts), "flight_date", "left")
             .select("flight_date", F.coalesce(F.col("flights"), F.lit(0)).cast("long").alias("flights")))
 
