@@ -235,9 +235,8 @@ def _referenced_ids(employees: DataFrame, departments: DataFrame) -> DataFrame:
 def departments_without_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department records whose id no employee refers to."""
     employees, departments = read_employees(spark, tables_dir), read_departments(spark, tables_dir)
-    used = _referenced_ids(employees, departments)
-    # used holds only ids of the (size-checked) departments, so it is no larger than they are
-    return (departments.join(F.broadcast(used), departments["id"] == used["dept_id"], "left_anti")
+    used = checked_broadcast(_referenced_ids(employees, departments), bound_by=departments.select("id"))
+    return (departments.join(used, departments["id"] == used["dept_id"], "left_anti")
             .select("id", "dept_name").distinct())
 
 
