@@ -595,3 +595,13 @@ def test_batch_hooks_run_around_every_batch(spark, small, scratch):
         for i in range(0, len(log), 3):
             assert log[i] == "start" and log[i + 1].startswith("rows ") and log[i + 2] == "finish"
     assert sum(int(line.split()[1]) for log in events for line in log if line.startswith("rows")) == data.count()
+
+
+def test_word_count_file_job_with_a_user_tokenizer(spark, small, scratch):
+    lines = text.read_lines(spark, small).select("value")
+    src = os.path.join(scratch, "lines")
+    lines.write.option("lineSep", "\n").text(src)
+    run = text.run_word_count(spark, src, os.path.join(scratch, "out"), tokenizer=text.contraction_words)
+    got = rows(text.read_word_counts(spark, run.output_path), "word", "count")
+    assert got == rows(text.word_count_contraction(spark, small), "word", "count")
+    assert run.metrics["small_words"] == text.small_word_count(spark, small).first().small_words

@@ -296,12 +296,15 @@ class WordCountRun:
 
 
 def run_word_count(spark: SparkSession, input_pattern: str, output_path: str,
-                   tokenizer: str = "unicode", clean_lines_first: bool = False,
+                   tokenizer="unicode", clean_lines_first: bool = False,
                    small_word_length: int = SMALL_WORD_LENGTH, shards: int | None = None) -> WordCountRun:
     """Count words in text files and write one ``word: count`` line per distinct word.
 
-    Lines are read with blank lines kept. ``clean_lines_first`` trims U+0000..U+0020 and
-    drops empty lines before tokenizing (the metrics are taken before the drop). The
+    ``tokenizer`` is a rule name (``unicode``, ``contraction``, ``ascii``), a Java regular
+    expression, or a user function of one line yielding ``(word, small)`` rows (such as
+    ``contraction_words``); for a user function the small-word total counts the rows it
+    flags. Lines are read with blank lines kept. ``clean_lines_first`` trims U+0000..U+0020
+    and drops empty lines before tokenizing (the metrics are taken before the drop). The
     returned metrics hold the raw UTF-8 and trimmed UTF-16 length distributions, the
     blank-line counts under both rules, and the token and small-word totals, all gathered
     while the counts are written.
@@ -323,9 +326,13 @@ def run_word_count(spark: SparkSession, input_pattern: str, output_path: str,
     if clean_lines_first:
         lines = clean(lines)
     word_obs = Observation("word_metrics")
-    occurrences = words(lines, tokenizer).observe(
-        word_obs, F.count(F.lit(1)).alias("tokens"),
-        F.count_if(F.length("word") < small_word_length).alias("small_words"))
+    if callable(tokenizer):
+        emitted = user_tokenized_words(lines, tokenizer)
+        small = F.count_if("small")
+    else:
+        emitted = words(lines, tokenizer)
+        small = F.count_if(F.length("word") < small_word_length)
+    occurrences = emitted.observe(word_obs, F.count(F.lit(1)).alias("tokens"), small.alias("small_words"))
     counts = occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     write_text(format_count("word", "count"), output_path, shards=shards, source=counts)
     metrics = {**line_obs.get, **word_obs.get}
