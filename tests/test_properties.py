@@ -64,3 +64,59 @@ def test_aggregates_do_not_depend_on_partitioning(spark, rows, parts):
     many = df.repartition(parts).groupBy("dept_id").agg(F.max("joining_date").alias("m"),
                                                         F.count(F.lit(1)).alias("n"))
     assert Counter(map(tuple, one.collect())) == Counter(map(tuple, many.collect()))
+
+
+KEYS = st.sampled_from(["D1", "D2", "d1", " D1", "D3"])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(emps=st.lists(st.tuples(st.integers(0, 20), st.one_of(st.none(), KEYS)), max_size=15),
+       depts=st.lists(st.tuples(KEYS, st.sampled_from(["HR", "Sales", "hr", "Ops "])), max_size=8))
+def test_lookup_policies_match_brute_force(spark, emps, depts):
+    from pyspark.errors import PySparkException
+
+    from tidewater.operators.joins import cogroup, left_outer_struct, lookup_join
+
+    e = spark.createDataFrame(emps, "id long, dept_id string")
+    d = spark.createDataFrame(depts, "id string, dept_name string")
+    names = {}
+    for k, n in depts:
+        names.setdefault(k, []).append(n)
+
+    last = lookup_join(e, "dept_id", d, "id", "dept_name", on_missing="default", on_duplicate="last", default="")
+    assert Counter(map(tuple, last.collect())) == Counter(
+        (i, k, max(names[k]) if k in names else "") for i, k in emps)
+
+    pairs = left_outer_struct(e, "dept_id", d, "id", "department")
+    want_pairs = Counter()
+    for i, k in emps:
+        if k in names:
+            for n in names[k]:
+                want_pairs[(i, k, (k, n))] += 1
+        else:
+            want_pairs[(i, k, None)] += 1
+    got_pairs = Counter((r.id, r.dept_id, tuple(r.department) if r.department else None) for r in pairs.collect())
+    assert got_pairs == want_pairs
+
+    missing = any(k not in names for _, k in emps)
+    first = lookup_join(e, "dept_id", d, "id", "dept_name", on_missing="error", on_duplicate="first",
+                        missing_message="missing department id")
+    every = lookup_join(e, "dept_id", d, "id", "dept_name", on_missing="error", on_duplicate="all",
+                        missing_message="missing department id")
+    if missing:
+        for frame in (first, every):
+            try:
+                frame.select("id").collect()
+                raise AssertionError("a missing department must fail the job")
+            except PySparkException as err:
+                assert "missing department id" in str(err)
+    else:
+        assert Counter(map(tuple, first.collect())) == Counter((i, k, min(names[k])) for i, k in emps)
+        assert Counter(map(tuple, every.collect())) == Counter((i, k, n) for i, k in emps for n in names[k])
+
+    groups = cogroup({"employees": (e, "dept_id"), "departments": (d, "id")}, key_name="dept_id").collect()
+    keys = {k for _, k in emps} | set(names)
+    assert {r.dept_id for r in groups} == keys
+    for r in groups:
+        assert sorted(x.id for x in r.employees) == sorted(i for i, k in emps if k == r.dept_id)
+        assert sorted(x.dept_name for x in r.departments) == sorted(names.get(r.dept_id, []))
