@@ -83,11 +83,12 @@ def test_rows_as_json_parse_back(spark, small):
 def test_screening_writes_four_outputs(spark, small, scratch):
     paths = [os.path.join(scratch, n) for n in ("adults", "age", "emails", "status")]
     status = accounts.run_screening(spark, f"{small}/accounts.parquet", *paths)
-    total = accounts.read_accounts(spark, small).count()
-    assert status.count() == total
-    assert spark.read.parquet(paths[0]).count() == accounts.account_adults(spark, small).count()
+    cols = accounts.ACCOUNT_COLUMNS
+    assert rows(status, *cols, "status") == rows(accounts.account_status(spark, small), *cols, "status")
+    assert rows(spark.read.parquet(paths[0]), *cols) == rows(accounts.account_adults(spark, small), *cols)
+    assert rows(spark.read.parquet(paths[1]), *cols) == rows(accounts.account_age_text(spark, small), *cols)
+    assert rows(spark.read.parquet(paths[2]), "email") == rows(accounts.account_emails(spark, small), "email")
     assert dict(spark.read.parquet(paths[1]).dtypes)["age"] == "string"
-    assert spark.read.parquet(paths[2]).count() == total
 
 
 # ------------------------------------------------------------------ employees and departments
