@@ -101,7 +101,7 @@ def parse_feed(raw: DataFrame) -> DataFrame:
                        for src in NUMERIC_TEXT_FIELDS])
     ingested = F.col("ingested_at")
     if dict(raw.dtypes).get("ingested_at") == "string":
-        ingested = F.try_to_timestamp(ingested).cast("timestamp_ntz")
+        ingested = ingested.try_cast("timestamp_ntz")
     return raw.select(
         F.col("flight_id").cast("string").try_cast("long").alias("flight_id"),
         F.col("flight_date"),
