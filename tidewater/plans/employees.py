@@ -164,6 +164,14 @@ class LatestDateAndCount(MergeableAggregate):
     def merge(self, a: tuple, b: tuple) -> tuple:
         return (max(a[0], b[0]), a[1] + b[1])
 
+    def add_frame(self, pdf: pd.DataFrame, keys: list[str], value: str) -> pd.DataFrame:
+        frame = pdf[keys].assign(__value=pdf[value].astype("string"))
+        grouped = frame.groupby(keys, dropna=False, sort=False)["__value"]
+        folded = grouped.agg(latest_joining_date="max", employees="size").reset_index()
+        latest = folded["latest_joining_date"].fillna(self.floor)
+        folded["latest_joining_date"] = latest.where(latest > self.floor, self.floor).astype(object)
+        return folded[keys + ["latest_joining_date", "employees"]]
+
 
 def dept_latest_joining_user_aggregate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest joining date and row count per dept_id through a mergeable user aggregate."""
