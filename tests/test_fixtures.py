@@ -232,7 +232,7 @@ def test_split_parts_are_disjoint_and_complete(spark, small, scratch):
     again = split(emp.repartition(5), 3, key="id", seed=42)
     for a, b in zip(parts, again):
         assert rows(a, "id", "name") == rows(b, "id", "name")
-    paths = employees.run_split(spark, f"{small}/employees.parquet", scratch)
+    paths = employees.run_split(spark, f"{small}/employees.parquet", os.path.join(scratch, "parts"))
     written = [spark.read.parquet(p) for p in paths]
     assert sum(w.count() for w in written) == emp.count()
     assert all(w.columns == employees.EMPLOYEE_COLUMNS for w in written)

@@ -274,8 +274,8 @@ def run_quarantine(spark: SparkSession, employees_path: str, departments_path: s
     employees = spark.read.parquet(employees_path).select(*EMPLOYEE_COLUMNS)
     departments = spark.read.parquet(departments_path).select(*DEPARTMENT_COLUMNS)
     matched, quarantined = quarantine_unknown_departments(employees, departments)
-    matched.write.mode("overwrite").parquet(matched_path)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
+    matched.write.parquet(matched_path)
+    quarantined.write.parquet(quarantine_path)
     return spark.read.parquet(quarantine_path)
 
 
@@ -365,6 +365,5 @@ def run_split(spark: SparkSession, employees_path: str, output_dir: str,
     folder paths, one per part (a part without rows has no folder).
     """
     employees = spark.read.parquet(employees_path).select(*EMPLOYEE_COLUMNS)
-    assign_buckets(employees, parts, key="id", seed=seed).write.mode("overwrite") \
-        .partitionBy("bucket").parquet(output_dir)
+    assign_buckets(employees, parts, key="id", seed=seed).write.partitionBy("bucket").parquet(output_dir)
     return [f"{output_dir.rstrip('/')}/bucket={i}" for i in range(parts)]

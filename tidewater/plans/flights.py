@@ -442,8 +442,8 @@ def run_csv_ingest(spark: SparkSession, pattern: str, table_path: str, quarantin
     Returns the typed table read back.
     """
     clean, quarantined = ingest_feed(read_flights_csv(spark, pattern))
-    clean.write.mode("overwrite").parquet(table_path)
-    quarantined.write.mode("overwrite").parquet(quarantine_path)
+    clean.write.parquet(table_path)
+    quarantined.write.parquet(quarantine_path)
     return spark.read.parquet(table_path)
 
 
@@ -460,7 +460,7 @@ def flights_dedup_redeliveries(spark: SparkSession, tables_dir: str) -> DataFram
 def run_dedup(spark: SparkSession, flights_path: str, output_path: str) -> DataFrame:
     """Write the deduplicated feed as Parquet and return it read back."""
     dedup_redeliveries(spark.read.parquet(flights_path)).select(*FEED_COLUMNS) \
-        .write.mode("overwrite").parquet(output_path)
+        .write.parquet(output_path)
     return spark.read.parquet(output_path)
 
 

@@ -2,6 +2,7 @@
 
 Readers return lazy DataFrames, so Spark pushes filters and column pruning into the scan.
 Sinks write ordinary Spark output folders (one part file per task, or ``shards`` files).
+They refuse to replace an existing output unless the caller passes another ``mode``.
 """
 
 from __future__ import annotations
@@ -75,7 +76,7 @@ def read_csv_by_header(spark: SparkSession, pattern: str, columns: list[str] | N
 
 
 def write_text(lines: DataFrame | Column, path: str, shards: int | None = None,
-               mode: str = "overwrite", source: DataFrame | None = None) -> None:
+               mode: str = "errorifexists", source: DataFrame | None = None) -> None:
     """Write a single string column as text lines; ``shards`` fixes the number of files."""
     df = source.select(lines.alias("value")) if isinstance(lines, Column) else lines
     if shards is not None:
@@ -84,14 +85,14 @@ def write_text(lines: DataFrame | Column, path: str, shards: int | None = None,
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, shards: int | None = None,
-              mode: str = "overwrite") -> None:
+              mode: str = "errorifexists") -> None:
     """Write CSV with a header row, columns in DataFrame order."""
     if shards is not None:
         df = df.repartition(shards)
     df.write.mode(mode).option("header", str(header).lower()).csv(path)
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: list[str] | None = None) -> None:
     """Write Parquet, optionally partitioned into one folder per value of ``partition_by``."""
     writer = df.write.mode(mode)
