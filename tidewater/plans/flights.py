@@ -91,14 +91,16 @@ def read_flights_csv(spark: SparkSession, pattern: str, sep: str = ",") -> DataF
     return df.select(*cols)
 
 
+def offending_field():
+    """The first numeric feed field holding non-empty text that is not a number, or null."""
+    return F.coalesce(*[F.when(is_unparsable_number(F.col(src)), F.lit(src)) for src in NUMERIC_TEXT_FIELDS])
+
+
 def parse_feed(raw: DataFrame) -> DataFrame:
     """Type the feed by name: ids as BIGINT, numeric text as DOUBLE, load time as TIMESTAMP_NTZ.
 
-    Adds ``bad_field``, the first numeric field holding non-empty text that is not a
-    number (null when the record is clean). ``distance`` becomes whole miles (BIGINT).
+    Missing and unparsable numbers become null; ``distance`` becomes whole miles (BIGINT).
     """
-    bad = F.coalesce(*[F.when(is_unparsable_number(F.col(src)), F.lit(src))
-                       for src in NUMERIC_TEXT_FIELDS])
     ingested = F.col("ingested_at")
     if dict(raw.dtypes).get("ingested_at") == "string":
         ingested = ingested.try_cast("timestamp_ntz")
@@ -119,7 +121,6 @@ def parse_feed(raw: DataFrame) -> DataFrame:
         F.col("tail_number"),
         F.col("source_file"),
         ingested.cast("timestamp_ntz").alias("ingested_at"),
-        bad.alias("bad_field"),
     )
 
 
@@ -128,11 +129,9 @@ def ingest_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     The quarantine keeps the raw text of each rejected record plus ``bad_field``.
     """
-    typed = parse_feed(raw)
-    clean = typed.filter(F.col("bad_field").isNull()).drop("bad_field")
-    bad = F.coalesce(*[F.when(is_unparsable_number(F.col(src)), F.lit(src))
-                       for src in NUMERIC_TEXT_FIELDS])
-    quarantined = raw.withColumn("bad_field", bad).filter(F.col("bad_field").isNotNull())
+    tagged = raw.withColumn("bad_field", offending_field())
+    clean = parse_feed(tagged.filter(F.col("bad_field").isNull()))
+    quarantined = tagged.filter(F.col("bad_field").isNotNull())
     return clean, quarantined
 
 
