@@ -35,3 +35,30 @@ def test_table_commands(spark, small, scratch):
     bad = main(["quarantine-employees", "--employees", f"{small}/employees.parquet", "--departments",
                 f"{small}/departments.parquet", "--matched", out("m"), "--quarantine", out("q")])
     assert bad["rows"] > 0
+
+
+def test_flight_file_commands(spark, small, scratch):
+    from tests.test_fixtures import FIXTURE_CSV
+
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    with open(os.path.join(feed, "part-1.csv"), "w") as fh:
+        fh.write(FIXTURE_CSV)
+    airports = os.path.join(scratch, "airports")
+    spark.createDataFrame([("AAA", "A", "Alpha", "X", 100), ("BBB", "B", "Beta", "X", 600),
+                           ("CCC", "C", "Gamma", "X", -20)],
+                          "iata string, name string, city string, country string, altitude long").write.parquet(airports)
+    alt = main(["altitude", "--flights", f"{feed}/*.csv", "--airports", airports,
+                "--output", os.path.join(scratch, "alt")])
+    assert alt["origins"] == 2
+    alt_sql = main(["altitude", "--flights", f"{feed}/*.csv", "--airports", airports,
+                    "--output", os.path.join(scratch, "alt_sql"), "--sql"])
+    assert alt_sql["origins"] == 2
+    ingest = main(["ingest-flights", "--input", f"{feed}/*.csv", "--table", os.path.join(scratch, "typed"),
+                   "--quarantine", os.path.join(scratch, "bad")])
+    assert ingest == {"table": os.path.join(scratch, "typed"), "records": 9, "quarantined": 0}
+    load = main(["load-incrementally", "--input", f"{small}/flights.parque[t]", "--table", os.path.join(scratch, "t"),
+                 "--checkpoint", os.path.join(scratch, "ck")])
+    assert load["batches"] >= 1
+    assert spark.read.parquet(os.path.join(scratch, "t")).count() == \
+        spark.read.parquet(f"{small}/flights.parquet").select("flight_id").distinct().count()
