@@ -24,13 +24,17 @@ DEFAULT_CONF = {
 
 
 def build_session(app_name: str = "tidewater", master: str | None = None,
-                  shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
+                  shuffle_partitions: int | None = None, max_partition_bytes: str | None = None,
+                  **conf: str) -> SparkSession:
     """Create (or reuse) a session with adaptive execution and UTC time.
 
     ``master`` is left to ``spark-submit`` when not given. On a cluster, size
-    ``shuffle_partitions`` so that one shuffle partition holds roughly 100-200 MB.
+    ``shuffle_partitions`` so that one shuffle partition holds roughly 100-200 MB, and
+    ``max_partition_bytes`` (for example ``"256m"``) to bound what one scan task reads.
     """
     builder = SparkSession.builder.appName(app_name)
+    if max_partition_bytes is not None:
+        builder = builder.config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **conf}.items():
