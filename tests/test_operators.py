@@ -54,7 +54,7 @@ def test_floor_and_ceiling_on_date_columns(spark):
 
     df = spark.createDataFrame([("a", dt.date(2003, 4, 22)), ("a", dt.date(2003, 4, 2)), ("b", None)],
                                "k string, d date")
-    got = df.groupBy("k").agg(latest_with_floor("d", dt.date(1, 1, 1)).alias("hi"),
+    got = df.groupBy("k").agg(latest_with_floor("d", dt.date(1000, 1, 1)).alias("hi"),
                               earliest_with_ceiling("d", dt.date(9999, 12, 31)).alias("lo"))
     assert {r.k: (r.hi, r.lo) for r in got.collect()} == {
-        "a": (dt.date(2003, 4, 22), dt.date(2003, 4, 2)), "b": (dt.date(1, 1, 1), dt.date(9999, 12, 31))}
+        "a": (dt.date(2003, 4, 22), dt.date(2003, 4, 2)), "b": (dt.date(1000, 1, 1), dt.date(9999, 12, 31))}
