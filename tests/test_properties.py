@@ -54,7 +54,7 @@ def test_split_and_reunite_preserves_the_bag(spark, ids, parts, n):
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=st.lists(st.tuples(st.sampled_from(["D1", "D2", None, "d1"]),
+@given(rows=st.lists(st.tuples(st.sampled_from(["D101", "D102", None, "d101"]),
                                st.one_of(st.none(), st.sampled_from(["2003-04-22", "2003-4-2", "", "1999-12-31"]))),
                      max_size=30),
        parts=st.integers(min_value=1, max_value=6))
@@ -66,7 +66,7 @@ def test_aggregates_do_not_depend_on_partitioning(spark, rows, parts):
     assert Counter(map(tuple, one.collect())) == Counter(map(tuple, many.collect()))
 
 
-KEYS = st.sampled_from(["D1", "D2", "d1", " D1", "D3"])
+KEYS = st.sampled_from(["D101", "D102", "d101", " D101", "D103"])
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
