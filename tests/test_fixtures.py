@@ -17,6 +17,7 @@ ACCOUNT_SCHEMA = "account_id BIGINT, name STRING, age BIGINT, gender STRING, ema
 EMPLOYEE_SCHEMA = "id BIGINT, name STRING, joining_date STRING, dept_id STRING, is_active BOOLEAN"
 DEPARTMENT_SCHEMA = "id STRING, dept_name STRING"
 
+# employee and department records made up for the test
 EMPLOYEES = [
     (0, "John C", "2000-01-01", "D101", True),
     (1, "Tom D", "2002-02-01", "D102", True),
@@ -42,6 +43,7 @@ def rows(df, *cols):
 # ------------------------------------------------------------------ accounts
 
 def test_account_adults_and_status(spark):
+    # names and e-mail addresses made up for the test
     data = spark.createDataFrame([
         (1, "Lucas", 32, "M", "lucas@foo.com", True),
         (2, "Fernando", 38, "M", "fernando@foo.com", True),
@@ -355,6 +357,8 @@ def test_approximate_queries_stay_within_bounds(spark, sf001):
 
 # ------------------------------------------------------------------ flights
 
+# feed records made up for the test, including a cancelled flight, unknown airports,
+# a missing distance and a NaN distance
 FIXTURE_CSV = """flight_id,FlightDate,Reporting_Airline,Flight_Number_Reporting_Airline,OriginCityName,Origin,DestCityName,Dest,ActualElapsedTime,Distance,Cancelled,Unused
 1,2024-01-01,AA,10,"Alpha, AL",AAA,"Beta, BE",BBB,100.00,1500.00,0.00,x
 2,2024-01-01,AA,11,"Alpha, AL",AAA,"Gamma, GA",CCC,90.00,1001.00,0.00,x
@@ -411,6 +415,7 @@ def test_altitude_limit_caps_pairs(spark, small):
 
 def test_csv_ingest_quarantines_unparsable_numbers(spark, scratch, fixture_files):
     csv_dir, _ = fixture_files
+    # a record deliberately corrupted for the test: its elapsed time is not a number
     with open(os.path.join(csv_dir, "part-2.csv"), "w") as fh:
         fh.write(FIXTURE_CSV.splitlines()[0] + "\n"
                  + '10,2024-01-02,AA,19,"Alpha, AL",AAA,"Beta, BE",BBB,abc,1500.00,0.00,x\n')
@@ -482,6 +487,7 @@ def test_scalar_function_runs_vectorised(spark):
 
 
 def test_whitespace_only_number_is_quarantined(spark):
+    # malformed numeric text made up for the test
     raw = spark.createDataFrame([("1", " ", "1500.00", "0.00", None), ("2", "", "1500.00", "0.00", None)],
                                 "flight_id string, actual_elapsed_time string, distance string, "
                                 "cancelled string, dep_delay string")

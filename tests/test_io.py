@@ -10,6 +10,7 @@ from tidewater.functions import text as tf
 from tidewater.plans import text
 from tidewater.sources.files import read_csv_by_header, read_parquet, read_text_lines, write_csv, write_parquet, write_text
 
+# lines made up for the test: blank, padded, a trailing carriage return, non-ASCII text
 LINES = ["plain", "", "  padded\t", "ends in cr\r", "ünïcödé 😀", " "]
 
 

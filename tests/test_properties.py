@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tidewater.operators.splits import split, union_all
 from tidewater.plans import text
 
-# Lines mixing ASCII words, apostrophes, accented and Greek letters, digits, tabs,
-# carriage returns, non-breaking spaces and control characters.
+# Lines made up for the test, mixing ASCII words, apostrophes, accented and Greek letters,
+# digits, tabs, carriage returns, non-breaking spaces and control characters.
 ALPHABET = "abcXYZ'éλ_7 \t\r \u0001-."
 lines_strategy = st.lists(st.text(alphabet=ALPHABET, max_size=30), min_size=0, max_size=12)
 
