@@ -60,15 +60,23 @@ def read_text_lines(spark: SparkSession, pattern: str, with_file_name: bool = Fa
     return df
 
 
+# Marker no field holds; read as the CSV null value so that only unquoted empty fields are
+# missing while a quoted empty field ("") stays an empty string.
+_NO_NULL_TEXT = "\u0000"
+
+
 def read_csv_by_header(spark: SparkSession, pattern: str, columns: list[str] | None = None,
                        sep: str = ",") -> DataFrame:
     """Read CSV files with a header row, every field as text, and select ``columns`` by name.
 
     Binding by name (not position) keeps the result right when files order or add columns
-    differently; typing is left to the caller, who parses text explicitly.
+    differently; typing is left to the caller, who parses text explicitly. An unquoted
+    empty field reads as null and a quoted empty field as the empty string, so text
+    written as ``""`` comes back exactly as stored.
     """
     df = (spark.read.option("header", "true").option("sep", sep)
           .option("inferSchema", "false").option("multiLine", "false")
+          .option("nullValue", _NO_NULL_TEXT)
           .option("mode", "PERMISSIVE").csv(pattern))
     if columns is not None:
         df = df.select([F.col(f"`{c}`").alias(c) for c in columns])
