@@ -58,3 +58,21 @@ def test_floor_and_ceiling_on_date_columns(spark):
                               earliest_with_ceiling("d", dt.date(9999, 12, 31)).alias("lo"))
     assert {r.k: (r.hi, r.lo) for r in got.collect()} == {
         "a": (dt.date(2003, 4, 22), dt.date(2003, 4, 2)), "b": (dt.date(1000, 1, 1), dt.date(9999, 12, 31))}
+
+
+def test_user_aggregate_groups_nan_and_null_keys_like_spark(spark):
+    from tidewater.operators.custom import FunctionCombiner, aggregate_by_key
+
+    df = spark.createDataFrame([(float("nan"), 1), (float("nan"), 5), (None, 2), (None, 3), (1.0, 4)],
+                               "k double, v long").repartition(3)
+    got = aggregate_by_key(df, ["k"], "v", FunctionCombiner(max, "bigint"), max_keys_per_task=1)
+    want = df.groupBy("k").agg(F.max("v").alias("value"))
+
+    def norm(rows):
+        def label(k):
+            if k is None:
+                return "null"
+            return "nan" if k != k else str(k)
+        return sorted((label(r.k), r.value) for r in rows)
+
+    assert norm(got.collect()) == norm(want.collect())
