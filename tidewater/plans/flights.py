@@ -485,6 +485,24 @@ def flights_upsert_corrections(spark: SparkSession, tables_dir: str) -> DataFram
     return latest_per_flight(read_flights(spark, tables_dir))
 
 
+def existing_partitions(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame | None:
+    """Rows of the current-record table in the date partitions that ``updates`` touch.
+
+    The semi join on the partition column lets Spark prune the scan to those partitions
+    (dynamic partition pruning). None when the table does not exist yet.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        existing = spark.read.schema(FEED_SCHEMA).parquet(table_path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    touched = checked_broadcast(updates.select("flight_date").distinct())
+    return existing.join(touched, "flight_date", "left_semi").select(*FEED_COLUMNS)
+
+
 def merge_corrections(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
     """Merge ``updates`` into the current-record table at ``table_path`` (created when absent).
 
@@ -496,21 +514,12 @@ def merge_corrections(spark: SparkSession, updates: DataFrame, table_path: str)
     merged rows are checkpointed to the shared checkpoint folder before they replace the
     partitions they were read from.
     """
-    from pyspark.errors import AnalysisException
-
     from tidewater.session import checkpoint_root
 
     checkpoint_root(spark)
     updates = updates.select(*FEED_COLUMNS)
-    try:
-        existing = spark.read.schema(FEED_SCHEMA).parquet(table_path)
-        touched = checked_broadcast(updates.select("flight_date").distinct())
-        existing = existing.join(touched, "flight_date", "left_semi").select(*FEED_COLUMNS)
-        combined = existing.unionByName(updates)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        combined = updates
+    existing = existing_partitions(spark, updates, table_path)
+    combined = updates if existing is None else existing.unionByName(updates)
     merged = latest_per_flight(combined).checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("flight_date").parquet(table_path))
