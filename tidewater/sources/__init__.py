@@ -9,7 +9,7 @@ from tidewater.sources.files import (
     write_parquet,
     write_text,
 )
-from tidewater.sources.literal import integer_sequence, literal_table, rows_as_json
+from tidewater.sources.literal import integer_sequence, literal_table, rows_as_json, show_rows
 
 __all__ = [
     "integer_sequence",
@@ -19,6 +19,7 @@ __all__ = [
     "read_table",
     "read_text_lines",
     "rows_as_json",
+    "show_rows",
     "write_csv",
     "write_parquet",
     "write_text",
