@@ -88,6 +88,49 @@ def _signatures(docs: DataFrame, n: int) -> DataFrame:
         sign, f"doc_id {kind}, n_shingles long, set_a long, set_b long, bands array<long>")
 
 
+def _texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the documents whose id is in ``ids`` (id)."""
+    known = HashFilter(ids.select(F.xxhash64("id")))
+    texts = docs.select("doc_id", "text").filter(known.may_hold(F.xxhash64("doc_id")))
+    return settled(texts.join(ids.distinct(), F.col("doc_id") == F.col("id"), "left_semi"), "texts")
+
+
+def _sharing_rare_shingles(apart: DataFrame, docs: DataFrame, n: int, similarity: float) -> DataFrame:
+    """All pairs (a, b) of ``apart`` (node, root) with different roots that may still be similar.
+
+    Each set is put in order, rarest shingles first. Two sets that are similar enough must meet within
+    the first few of the smaller and somewhat more of the larger one. What many documents share comes
+    last, so it proposes no pairs; neither do members of one component.
+    """
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in pieces(batch.column(1)):
+                found = [s.view(np.int64) for s in shingle_sets(texts, n)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(texts.first_row, len(texts)), pa.array(found, pa.list_(pa.int64()))],
+                    ["node", "shingles"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    texts = _texts_of(apart.select(F.col("node").alias("id")), docs)
+    shingles = settled(texts.mapInArrow(sets, f"node {kind}, shingles array<long>").join(apart, "node").select(
+        "node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "shingles")
+    often = shingles.groupBy("shingle").agg(F.count("*").alias("often"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("often", "shingle"))
+    # What lies behind a shingle, itself included, is the most that two sets share if they first meet there.
+    first = (shingles.join(often, "shingle").withColumn("behind", F.col("size") - place + 1)
+             .filter((F.col("behind") >= F.col("size") * similarity - 1e-6) & (F.col("often") > 1)))
+    first = settled(first.select("node", "root", "size", "shingle", "behind"), "rare-shingles")
+    roots = first.groupBy("shingle", "root").agg(F.count("*").alias("members"))
+    mixed = roots.groupBy("shingle").agg(F.max(F.struct("members", "root"))["root"].alias("main"), F.count("*").alias("roots"))
+    # Members of the largest component under a shingle only meet those of the others.
+    few = first.join(mixed.filter("roots > 1").select("shingle", "main"), "shingle").filter("root <> main").drop("main")
+    one, other = few.alias("one"), first.alias("other")
+    needed = (F.col("one.size") + F.col("other.size")) * (similarity / (1 + similarity)) - 1e-6
+    may_match = (F.col("one.root") != F.col("other.root")) & (F.least("one.behind", "other.behind") >= needed)
+    return one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & may_match).select(
+        F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct()
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, n: int, similarity: float) -> DataFrame:
     """Those of the ``pairs`` (a, b) whose full shingle sets are similar enough."""
     percent = round(similarity * 100)
@@ -102,10 +145,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, n: int, similarity: float) ->
             yield batch.select([0, 1]).filter(pa.array(links))
 
     wanted = settled(pairs, "pairs")
-    ids = wanted.select(F.explode(F.array("a", "b")).alias("id"))
-    known = HashFilter(ids.select(F.xxhash64("id")))
-    texts = docs.select("doc_id", "text").filter(known.may_hold(F.xxhash64("doc_id")))
-    texts = settled(texts.join(ids.distinct(), F.col("doc_id") == F.col("id"), "left_semi"), "pair-texts")
+    texts = _texts_of(wanted.select(F.explode(F.array("a", "b")).alias("id")), docs)
     joined = (wanted.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
               .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -118,8 +158,8 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     Documents whose sets have at least ``similarity`` in common (Jaccard) are linked, and
     ``component_id`` is the smallest id that links can reach; only that document is ``kept``. Equal
     sets are linked by their hash, so copies never meet as pairs. In each bucket of a band all
-    members are compared with the smallest; members that are still apart after that are compared
-    with each other. Null and empty texts have no links. A row without an id is kept and gets no
+    members are compared with the smallest. Members that are still apart after that are compared
+    with each other wherever they share rare shingles, as all similar ones do. Null and empty texts have no links. A row without an id is kept and gets no
     component. Ids should be unique: rows that share one share its links. No rows give no rows.
     """
     signed = settled(_signatures(docs, shingle_words), "signatures")
@@ -131,11 +171,12 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     links = settled(_confirmed(members.select(F.col("centre").alias("a"), F.col("node").alias("b")).distinct(),
                                docs, shingle_words, similarity), "confirmed")
     roots = connected_components(links)
-    apart = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    split = apart.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low <> high")
-    apart = settled(apart.join(split.select("bucket"), "bucket"), "apart")
-    other = apart.select("bucket", F.col("node").alias("b"), F.col("root").alias("other_root"))
-    rest = apart.join(other, "bucket").filter("root < other_root").select(F.col("node").alias("a"), "b").distinct()
+    apart = members.unionByName(members.select("bucket", F.col("centre").alias("node"), "centre").distinct())
+    apart = apart.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    split = apart.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
+    apart = settled(apart.join(split.filter("low <> high and size > 2").select("bucket"), "bucket")
+                    .select("node", "root").distinct(), "apart")
+    rest = _sharing_rare_shingles(apart, docs, shingle_words, similarity)
     more = settled(_confirmed(rest, docs, shingle_words, similarity), "confirmed")
     roots = connected_components(links.unionByName(more))
     placed = sets.select("set_a", "set_b", "node").join(roots, "node", "left").select(
