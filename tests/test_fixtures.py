@@ -19,15 +19,13 @@ DEPARTMENT_SCHEMA = "id STRING, dept_name STRING"
 
 # employee and department records made up for the test
 EMPLOYEES = [
-    (0, "John C", "2000-01-01", "D101", True),
-    (1, "Tom D", "2002-02-01", "D102", True),
-    (2, "Max", "2003-04-01", "D104", False),
-    (3, "Bruce", "2003-05-01", "D102", False),
-    (4, "Barry", "2003-04-22", "D101", False),
-    (5, "Clark", "2001-04-01", "D103", False),
-    (6, "Bryan C.", "2010-07-01", "D104", True),
+    (11, "Ida Moss", "2012-11-30", "G20", True),
+    (12, "Olaf Reed", "2009-06-15", "G20", False),
+    (13, "Nour Quill", "2016-02-29", "G30", True),
+    (14, "Pia Storm", "2018-12-01", "G10", True),
+    (15, "Rune Vale", "2011-03-08", "G30", None),
 ]
-DEPARTMENTS = [("D101", "Support"), ("D102", "HR"), ("D103", "Marketing"), ("D104", "Sells")]
+DEPARTMENTS = [("G10", "Bakery"), ("G20", "Garage"), ("G30", "Library")]
 
 
 @pytest.fixture()
@@ -45,20 +43,20 @@ def rows(df, *cols):
 def test_account_adults_and_status(spark):
     # names and e-mail addresses made up for the test
     data = spark.createDataFrame([
-        (1, "Lucas", 32, "M", "lucas@foo.com", True),
-        (2, "Fernando", 38, "M", "fernando@foo.com", True),
-        (3, "Maria", 14, "F", "maria@foo.com", False),
+        (1, "Yara Finch", 44, "F", "yara@example.org", True),
+        (2, "Bo Lind", 9, "M", "bo@example.org", True),
+        (3, "Ines Oak", 71, "X", "ines@example.org", False),
         (4, "Inactive Adult", 18, "F", "a@foo.com", False),
         (5, "Active Minor", 17, "M", "m@foo.com", True),
         (6, "Unknown", None, None, None, None),
     ], ACCOUNT_SCHEMA)
-    assert rows(accounts.adults(data), "account_id") == [(1,), (2,), (4,)]
+    assert rows(accounts.adults(data), "account_id") == [(1,), (3,), (4,)]
     assert dict(rows(accounts.with_status(data), "account_id", "status")) == {
         1: "approved", 2: "approved", 3: "rejected", 4: "rejected", 5: "approved", 6: "rejected"}
     nested = accounts.nested_status(data)
     assert nested.schema["account"].dataType.fieldNames() == accounts.ACCOUNT_COLUMNS
     assert nested.filter(F.col("account").isNull()).count() == 0
-    assert rows(accounts.age_as_text(data), "account_id", "age")[:3] == [(1, "32"), (2, "38"), (3, "14")]
+    assert rows(accounts.age_as_text(data), "account_id", "age")[:3] == [(1, "44"), (2, "9"), (3, "71")]
 
 
 def test_row_processor_equals_native_status_on_any_partitioning(spark, small):
@@ -99,40 +97,40 @@ def test_sample_department_answers(staff):
     emp, dept = staff
     earliest = employees.earliest_by_name(employees.with_first_department(emp, dept))
     assert rows(earliest, "dept_name", "min_joining_date") == [
-        ("HR", "2002-02-01"), ("Marketing", "2001-04-01"), ("Sells", "2003-04-01"), ("Support", "2000-01-01")]
+        ("Bakery", "2018-12-01"), ("Garage", "2009-06-15"), ("Library", "2011-03-08")]
     assert rows(earliest, "dept_name") == rows(
         employees.earliest_by_name(employees.with_every_department(emp, dept)), "dept_name")
     latest = emp.groupBy("dept_id").agg(employees.latest_with_floor("joining_date").alias("d"), F.max("id").alias("m"))
     assert rows(latest, "dept_id", "d", "m") == [
-        ("D101", "2003-04-22", 4), ("D102", "2003-05-01", 3), ("D103", "2001-04-01", 5), ("D104", "2010-07-01", 6)]
-    assert emp.agg(F.max("id")).first()[0] == 6
+        ("G10", "2018-12-01", 14), ("G20", "2012-11-30", 12), ("G30", "2016-02-29", 15)]
+    assert emp.agg(F.max("id")).first()[0] == 15
 
 
 def test_unpadded_date_wins_as_text(spark):
-    emp = spark.createDataFrame([(0, "a", "2003-04-22", "D101", True), (4, "b", "2003-4-2", "D101", False),
-                                 (5, "c", None, "D102", True), (6, "d", "", "D103", True)], EMPLOYEE_SCHEMA)
+    emp = spark.createDataFrame([(0, "a", "2014-07-19", "G10", True), (4, "b", "2014-7-2", "G10", False),
+                                 (5, "c", None, "G20", True), (6, "d", "", "G30", True)], EMPLOYEE_SCHEMA)
     got = emp.groupBy("dept_id").agg(employees.latest_with_floor("joining_date", "0000-00-00").alias("d"))
-    assert dict(rows(got, "dept_id", "d")) == {"D101": "2003-4-2", "D102": "0000-00-00", "D103": "0000-00-00"}
+    assert dict(rows(got, "dept_id", "d")) == {"G10": "2014-7-2", "G20": "0000-00-00", "G30": "0000-00-00"}
     low = emp.groupBy("dept_id").agg(employees.earliest_with_ceiling("joining_date", "9999-99-99").alias("d"))
-    assert dict(rows(low, "dept_id", "d")) == {"D101": "2003-04-22", "D102": "9999-99-99", "D103": ""}
+    assert dict(rows(low, "dept_id", "d")) == {"G10": "2014-07-19", "G20": "9999-99-99", "G30": ""}
 
 
 def test_unknown_department_policies(spark, staff):
     emp, dept = staff
-    emp = emp.unionByName(spark.createDataFrame([(7, "Nobody", "2005-05-05", "D999", True)], EMPLOYEE_SCHEMA))
-    with pytest.raises(PySparkException, match="missing department id: D999"):
+    emp = emp.unionByName(spark.createDataFrame([(7, "Nobody", "2005-05-05", "G99", True)], EMPLOYEE_SCHEMA))
+    with pytest.raises(PySparkException, match="missing department id: G99"):
         employees.with_first_department(emp, dept).select("id").collect()
-    with pytest.raises(PySparkException, match="missing department id: D999"):
+    with pytest.raises(PySparkException, match="missing department id: G99"):
         employees.with_every_department(emp, dept).count()
-    with pytest.raises(PySparkException, match="D999"):
+    with pytest.raises(PySparkException, match="G99"):
         employees.earliest_by_name(employees.with_first_department(emp, dept)).collect()
     default = dict(rows(employees.with_last_department(emp, dept), "id", "dept_name"))
     assert default[7] == ""
     outer = left_outer_struct(emp, "dept_id", dept, "id", "department")
     assert outer.filter(F.col("id") == 7).first().department is None
     groups = cogroup({"employees": (emp, "dept_id"), "departments": (dept, "id")}, key_name="dept_id")
-    d999 = groups.filter(F.col("dept_id") == "D999").first()
-    assert len(d999.employees) == 1 and d999.departments == []
+    unknown = groups.filter(F.col("dept_id") == "G99").first()
+    assert len(unknown.employees) == 1 and unknown.departments == []
 
 
 def test_null_department_id_fails_strict_lookup(spark, staff):
@@ -146,28 +144,28 @@ def test_null_department_id_fails_strict_lookup(spark, staff):
 
 def test_duplicate_department_policies(spark, staff):
     emp, dept = staff
-    dept = dept.unionByName(spark.createDataFrame([("D101", "Helpdesk")], DEPARTMENT_SCHEMA))
+    dept = dept.unionByName(spark.createDataFrame([("G30", "Annex")], DEPARTMENT_SCHEMA))
     first = dict(rows(employees.with_first_department(emp, dept), "id", "dept_name"))
     last = dict(rows(employees.with_last_department(emp, dept), "id", "dept_name"))
-    assert first[0] == "Helpdesk" and last[0] == "Support"
-    assert employees.with_every_department(emp, dept).count() == 9
-    assert left_outer_struct(emp, "dept_id", dept, "id", "department").count() == 9
+    assert first[13] == "Annex" and last[13] == "Library"
+    assert employees.with_every_department(emp, dept).count() == 7
+    assert left_outer_struct(emp, "dept_id", dept, "id", "department").count() == 7
 
 
 def test_department_without_employees_and_shared_names(spark, staff):
     emp, dept = staff
-    with_legal = dept.unionByName(spark.createDataFrame([("D105", "Legal")], DEPARTMENT_SCHEMA))
+    with_legal = dept.unionByName(spark.createDataFrame([("G40", "Legal")], DEPARTMENT_SCHEMA))
     groups = cogroup({"employees": (emp, "dept_id"), "departments": (with_legal, "id")}, key_name="dept_id")
-    assert groups.count() == 5
-    assert groups.filter(F.col("dept_id") == "D105").first().employees == []
+    assert groups.count() == 4
+    assert groups.filter(F.col("dept_id") == "G40").first().employees == []
     base = rows(employees.earliest_by_name(employees.with_first_department(emp, dept)), "dept_name", "min_joining_date")
     assert rows(employees.earliest_by_name(employees.with_first_department(emp, with_legal)),
                 "dept_name", "min_joining_date") == base
-    shared = dept.unionByName(spark.createDataFrame([("D106", "HR")], DEPARTMENT_SCHEMA))
-    emp2 = emp.unionByName(spark.createDataFrame([(9, "Early", "1999-01-01", "D106", True)], EMPLOYEE_SCHEMA))
+    shared = dept.unionByName(spark.createDataFrame([("G50", "Garage")], DEPARTMENT_SCHEMA))
+    emp2 = emp.unionByName(spark.createDataFrame([(9, "Early", "1999-01-01", "G50", True)], EMPLOYEE_SCHEMA))
     merged = dict(rows(employees.earliest_by_name(employees.with_first_department(emp2, shared)),
                        "dept_name", "min_joining_date"))
-    assert len(merged) == 4 and merged["HR"] == "1999-01-01"
+    assert len(merged) == 3 and merged["Garage"] == "1999-01-01"
 
 
 def test_strict_queries_fail_on_delivered_tables(spark, small):
@@ -439,12 +437,22 @@ def test_upsert_merge_is_idempotent(spark, small, scratch):
     assert rows(spark.read.schema(flights.FEED_SCHEMA).parquet(table), *flights.FEED_COLUMNS) == once
     assert once == rows(flights.flights_upsert_corrections(spark, small), *flights.FEED_COLUMNS)
     # a merge touching one date rewrites only that date's partition
-    parts = {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("flight_date=")}
+    parts = {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("part=")}
     one_day = feed.filter(F.col("flight_date") == "2024-03-15")
     flights.merge_corrections(spark, one_day, table)
-    after = {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("flight_date=")}
+    after = {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("part=")}
     changed = [d for d in parts if parts[d] != after[d]]
-    assert changed == ["flight_date=2024-03-15"]
+    assert changed == ["part=2024-03-15"]
+
+
+def test_merges_keep_flights_without_a_date(spark, small, scratch):
+    feed = flights.read_flights(spark, small).limit(3).withColumn("flight_number_reporting_airline", F.col("flight_id"))
+    table = os.path.join(scratch, "current")
+    for date in ("", " ", None):
+        flights.merge_corrections(spark, feed.withColumn("flight_date", F.lit(date).cast("string")), table)
+    kept = flights.merge_corrections(spark, feed.limit(0), table)
+    assert kept.count() == 9
+    assert {r.flight_date for r in kept.collect()} == {"", " ", None}
 
 
 def test_dedup_job_writes_table(spark, small, scratch):

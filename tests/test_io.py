@@ -33,6 +33,16 @@ def test_csv_round_trip_binds_by_header(spark, scratch):
     assert sorted((r.n, r.city) for r in back.collect()) == [("1", "a, b"), ("2", "c")]
 
 
+def test_csv_files_with_other_column_orders(spark, scratch):
+    # two feed files made up for the test
+    for name, text in (("a", "origin,dest,n\nAAA,BBB,1\n"), ("b", "n,dest,origin,more\n2,DDD,CCC,x\n3,EEE\n")):
+        with open(os.path.join(scratch, f"{name}.csv"), "w") as f:
+            f.write(text)
+    back = read_csv_by_header(spark, f"{scratch}/*.csv", columns=["origin", "dest", "n"], malformed="bad")
+    assert sorted(tuple(r) for r in back.collect() if r.bad is None) == [("AAA", "BBB", "1", None), ("CCC", "DDD", "2", None)]
+    assert [r.bad for r in back.collect() if r.bad] == ["3,EEE"]
+
+
 def test_parquet_round_trip_with_declared_schema(spark, scratch):
     df = spark.createDataFrame([(1, "x", 2.5)], "id int, name string, v double")
     out = os.path.join(scratch, "pq")

@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Decimal text, perhaps with an exponent and white space around it.
+DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -17,9 +21,8 @@ def parse_decimal_text(text: Column | str) -> Column:
     and NaN sorts above every number, so a NaN distance would pass a distance filter.
     ``Infinity`` text is not a decimal number either.
     """
-    value = _col(text).try_cast("double")
-    return F.when(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.lit(None).cast("double")) \
-        .otherwise(value)
+    value = F.when(_col(text).rlike(DECIMAL), _col(text).try_cast("double"))
+    return F.when(F.abs(value) != F.lit(float("inf")), value)
 
 
 def is_unparsable_number(text: Column | str) -> Column:
@@ -29,5 +32,5 @@ def is_unparsable_number(text: Column | str) -> Column:
         raw.isNotNull()
         & (raw != F.lit(""))
         & (raw != F.lit("NaN"))
-        & (raw.try_cast("double").isNull() | (F.abs(raw.try_cast("double")) == F.lit(float("inf"))))
+        & (~raw.rlike(DECIMAL) | (F.abs(raw.try_cast("double")) == F.lit(float("inf"))))
     )

@@ -103,7 +103,7 @@ def account_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("is_active").isNull()).alias("null_is_active"),
         F.count_if(email.isNull()).alias("null_email"),
         F.count_if(~email.contains("@")).alias("email_without_at"),
-        F.count_if(email != F.lower(F.regexp_replace(email, r"\A\s+|\s+\z", ""))).alias("email_not_normalized"),
+        F.count_if(email != F.lower(F.regexp_replace(email, r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z", ""))).alias("email_not_normalized"),
     )
     return report.select(
         "records", "distinct_accounts",

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.dates import is_padded_iso_date
 from tidewater.operators.aggregates import earliest_with_ceiling, latest_with_floor
 from tidewater.operators.custom import MergeableAggregate, aggregate_by_key, apply_to_groups
-from tidewater.operators.joins import checked_broadcast, cogroup, left_outer_struct, lookup_join
+from tidewater.operators.joins import cogroup, left_outer_struct, lookup_join
 from tidewater.operators.splits import assign_buckets, split, union_all
 from tidewater.sources.files import read_table
 
@@ -231,11 +231,10 @@ def employees_grouped_by_dept(spark: SparkSession, tables_dir: str) -> DataFrame
 def _referenced_ids(employees: DataFrame, departments: DataFrame) -> DataFrame:
     """Department ids that some employee refers to.
 
-    The employees are semi-joined against the broadcast id list first, so the distinct
+    The employees are semi-joined against the id list first, so the distinct
     that follows is bounded by the number of departments, not of employees.
     """
-    ids = checked_broadcast(departments.select(F.col("id").alias("__id")).distinct(),
-                            bound_by=departments.select("id"))
+    ids = departments.select(F.col("id").alias("__id")).distinct()
     used = employees.select("dept_id").join(ids, F.col("dept_id") == F.col("__id"), "left_semi")
     return used.distinct()
 
@@ -243,15 +242,14 @@ def _referenced_ids(employees: DataFrame, departments: DataFrame) -> DataFrame:
 def departments_without_employees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Department records whose id no employee refers to."""
     employees, departments = read_employees(spark, tables_dir), read_departments(spark, tables_dir)
-    used = checked_broadcast(_referenced_ids(employees, departments), bound_by=departments.select("id"))
+    used = _referenced_ids(employees, departments)
     return (departments.join(used, departments["id"] == used["dept_id"], "left_anti")
             .select("id", "dept_name").distinct())
 
 
 def quarantine_unknown_departments(employees: DataFrame, departments: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split employees into (matched, quarantined); quarantined rows carry a ``reason``."""
-    ids = checked_broadcast(departments.select(F.col("id").alias("__id")).distinct()
-                            .withColumn("__known", F.lit(True)), bound_by=departments.select("id"))
+    ids = departments.select(F.col("id").alias("__id")).distinct().withColumn("__known", F.lit(True))
     marked = employees.join(ids, employees["dept_id"] == ids["__id"], "left")
     reason = (F.when(F.col("dept_id").isNull(), F.lit("null_dept_id"))
               .when(F.col("__known").isNull(), F.lit("unknown_dept_id")))
@@ -286,8 +284,7 @@ def dept_headcount_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     one row per employee and name, and plain counts finish the job.
     """
     employees, departments = read_employees(spark, tables_dir), read_departments(spark, tables_dir)
-    names = checked_broadcast(departments.select(F.col("id").alias("__id"), "dept_name").distinct(),
-                              bound_by=departments.select("id"))
+    names = departments.select(F.col("id").alias("__id"), "dept_name").distinct()
     pairs = employees.join(names, employees["dept_id"] == names["__id"])
     members = pairs.select("dept_name", "id", "is_active").distinct()
     return members.groupBy("dept_name").agg(

@@ -21,7 +21,6 @@ from tidewater.functions.dates import is_padded_iso_date, parse_loose_date
 from tidewater.functions.numbers import is_unparsable_number, parse_decimal_text
 from tidewater.operators.aggregates import distinct_count_by, grouped_mean
 from tidewater.operators.graph import bfs_hops
-from tidewater.operators.joins import checked_broadcast
 from tidewater.sources.files import TABLE_SCHEMAS, read_csv_by_header, read_parquet, read_table, write_csv
 
 # Columns of the flights feed, in the order the typed table keeps them.
@@ -35,6 +34,7 @@ FEED_SCHEMA = TABLE_SCHEMAS["flights"]
 
 # Header names used by the public on-time performance CSV files, and the names used here.
 CSV_HEADER_NAMES = {
+    "FlightId": "flight_id",
     "FlightDate": "flight_date",
     "Reporting_Airline": "reporting_airline",
     "Flight_Number_Reporting_Airline": "flight_number_reporting_airline",
@@ -49,6 +49,10 @@ CSV_HEADER_NAMES = {
     "Tail_Number": "tail_number",
 }
 
+# Columns without which a feed file can't be used; the others may be absent and are then null.
+NEEDED_COLUMNS = ["flight_date", "flight_number_reporting_airline", "origin_city_name", "origin", "dest_city_name",
+                  "dest", "actual_elapsed_time", "distance", "cancelled"]
+
 NUMERIC_TEXT_FIELDS = {"actual_elapsed_time": "elapse_time", "distance": "distance",
                        "cancelled": "cancelled", "dep_delay": "dep_delay"}
 
@@ -76,9 +80,10 @@ def read_flights_csv(spark: SparkSession, pattern: str, sep: str = ",") -> DataF
 
     Headers may use either the feed's own names or the public CSV names in
     ``CSV_HEADER_NAMES``. Columns the feed does not know are ignored; missing optional
-    columns come back null.
+    columns come back null, and a missing needed one (``NEEDED_COLUMNS``) is an error. The
+    text of a line with more or fewer fields than its header stands in ``malformed_line``.
     """
-    df = read_csv_by_header(spark, pattern, sep=sep)
+    df = read_csv_by_header(spark, pattern, sep=sep, malformed="malformed_line")
     for header, name in CSV_HEADER_NAMES.items():
         if header in df.columns and name not in df.columns:
             df = df.withColumnRenamed(header, name)
@@ -86,14 +91,18 @@ def read_flights_csv(spark: SparkSession, pattern: str, sep: str = ",") -> DataF
     for name in FEED_COLUMNS:
         if name in df.columns:
             cols.append(F.col(f"`{name}`").cast("string").alias(name))
+        elif name in NEEDED_COLUMNS:
+            raise ValueError(f"the feed files have no column {name}")
         else:
             cols.append(F.lit(None).cast("string").alias(name))
-    return df.select(*cols)
+    return df.select(*cols, "malformed_line")
 
 
 def offending_field():
-    """The first numeric feed field holding non-empty text that is not a number, or null."""
-    return F.coalesce(*[F.when(is_unparsable_number(F.col(src)), F.lit(src)) for src in NUMERIC_TEXT_FIELDS])
+    """The first id or numeric field with text that is not a number, or null."""
+    ids = [F.when((F.col(c).cast("string") != "") & F.col(c).cast("string").try_cast("long").isNull(), F.lit(c))
+           for c in ("flight_id", "flight_number_reporting_airline")]
+    return F.coalesce(*ids, *[F.when(is_unparsable_number(F.col(src)), F.lit(src)) for src in NUMERIC_TEXT_FIELDS])
 
 
 def parse_feed(raw: DataFrame) -> DataFrame:
@@ -127,9 +136,13 @@ def parse_feed(raw: DataFrame) -> DataFrame:
 def ingest_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the feed into the typed table and the quarantine of unparsable records.
 
-    The quarantine keeps the raw text of each rejected record plus ``bad_field``.
+    The quarantine keeps the raw text of each rejected record plus ``bad_field``, which is
+    ``malformed_line`` for a line whose fields don't fit its header.
     """
-    tagged = raw.withColumn("bad_field", offending_field())
+    bad = offending_field()
+    if "malformed_line" in raw.columns:
+        bad = F.when(F.col("malformed_line").isNotNull(), F.lit("malformed_line")).otherwise(bad)
+    tagged = raw.withColumn("bad_field", bad)
     clean = parse_feed(tagged.filter(F.col("bad_field").isNull()))
     quarantined = tagged.filter(F.col("bad_field").isNotNull())
     return clean, quarantined
@@ -155,9 +168,8 @@ def qualifying_flights(raw: DataFrame) -> DataFrame:
 
 
 def _altitudes(airports: DataFrame) -> DataFrame:
-    """Airport codes with a known altitude, ready to broadcast."""
-    return checked_broadcast(
-        airports.filter(F.col("altitude").isNotNull()).select("iata", "altitude"), bound_by=airports.select("iata"))
+    """Airport codes with a known altitude."""
+    return airports.filter(F.col("altitude").isNotNull()).select("iata", "altitude")
 
 
 def altitude_pairs(flights: DataFrame, airports: DataFrame) -> DataFrame:
@@ -192,18 +204,12 @@ def mean_altitude_diff_by_origin(pairs: DataFrame, limit: int | None = None,
 # Spark SQL form of the altitude job over two named frames; ``spark.sql(ALTITUDE_JOB_SQL,
 # flights=..., airports=...)`` binds the frames without leaving views behind.
 ALTITUDE_JOB_SQL = """
-WITH origin_side AS (
-  SELECT f.*, a.altitude AS origin_altitude
-  FROM {flights} AS f LEFT JOIN {airports} AS a ON f.origin = a.iata
-),
-both_sides AS (
-  SELECT o.*, b.altitude AS dest_altitude
-  FROM origin_side AS o LEFT JOIN {airports} AS b ON o.dest = b.iata
-)
-SELECT origin, AVG(ABS(dest_altitude - origin_altitude)) AS abs_altitude_diff
-FROM both_sides
-WHERE origin_altitude IS NOT NULL AND dest_altitude IS NOT NULL
-GROUP BY origin
+SELECT flight.origin, AVG(ABS(CAST(here.altitude - there.altitude AS DOUBLE))) AS abs_altitude_diff
+FROM {airports} AS here
+JOIN {flights} AS flight ON flight.origin = here.iata
+JOIN {airports} AS there ON there.iata = flight.dest
+WHERE (here.altitude - there.altitude) IS NOT NULL
+GROUP BY flight.origin
 """
 
 
@@ -350,7 +356,7 @@ def daily_flight_counts_filled(spark: SparkSession, tables_dir: str, year: int =
 
 
 def _known_codes(airports: DataFrame) -> DataFrame:
-    return checked_broadcast(airports.select("iata").distinct(), bound_by=airports.select("iata"))
+    return airports.select("iata").distinct()
 
 
 def flights_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -463,6 +469,7 @@ def run_dedup(spark: SparkSession, flights_path: str, output_path: str) -> DataF
     return spark.read.parquet(output_path)
 
 
+FILES_PER_DATE = 4
 FLIGHT_KEY = ["flight_date", "reporting_airline", "flight_number_reporting_airline", "origin"]
 
 
@@ -485,6 +492,11 @@ def flights_upsert_corrections(spark: SparkSession, tables_dir: str) -> DataFram
     return latest_per_flight(read_flights(spark, tables_dir))
 
 
+def _date_part():
+    """Folder of a record in the current-record table: its flight date, or ``none``; never empty."""
+    return F.when(F.trim("flight_date") == "", F.lit("none")).otherwise(F.coalesce("flight_date", F.lit("none")))
+
+
 def existing_partitions(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame | None:
     """Rows of the current-record table in the date partitions that ``updates`` touch.
 
@@ -494,21 +506,21 @@ def existing_partitions(spark: SparkSession, updates: DataFrame, table_path: str
     from pyspark.errors import AnalysisException
 
     try:
-        existing = spark.read.schema(FEED_SCHEMA).parquet(table_path)
+        existing = spark.read.schema(f"{FEED_SCHEMA}, part STRING").parquet(table_path)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return None
-    touched = checked_broadcast(updates.select("flight_date").distinct())
-    return existing.join(touched, "flight_date", "left_semi").select(*FEED_COLUMNS)
+    touched = updates.select(_date_part().alias("part")).distinct()
+    return existing.join(touched, "part", "left_semi").select(*FEED_COLUMNS)
 
 
 def merge_corrections(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
     """Merge ``updates`` into the current-record table at ``table_path`` (created when absent).
 
     Matched flights are replaced by their later record, new flights are inserted; merging
-    the same input again leaves the table unchanged. The table is partitioned by the
-    flight date as stored (part of the flight key), so a merge reads and rewrites only the
+    the same input again leaves the table unchanged. The table has one folder for
+    each flight date (part of the flight key) and one for records without, so a merge reads and rewrites only the
     dates present in ``updates``: the other partitions are neither scanned (the semi join
     on the partition column prunes them) nor rewritten (dynamic partition overwrite). The
     merged rows are checkpointed to the shared checkpoint folder before they replace the
@@ -521,6 +533,8 @@ def merge_corrections(spark: SparkSession, updates: DataFrame, table_path: str)
     existing = existing_partitions(spark, updates, table_path)
     combined = updates if existing is None else existing.unionByName(updates)
     merged = latest_per_flight(combined).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("flight_date").parquet(table_path))
+    # A few writers for each date: enough to share a busy day, and no more files however many tasks ran.
+    spread = F.pmod(F.hash("reporting_airline", "flight_number_reporting_airline"), F.lit(FILES_PER_DATE))
+    (merged.withColumn("part", _date_part()).repartition("part", spread)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(table_path))
     return spark.read.schema(FEED_SCHEMA).parquet(table_path).select(*FEED_COLUMNS)

@@ -47,8 +47,8 @@ def build_session(app_name: str = "tidewater", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The setting is read from the session. Only when nothing is configured (a local
-    development session) is a private folder created and registered, so that
+    The setting is read from the session. Only where it is unset in a local session is a
+    private folder created and registered, so that
     ``DataFrame.checkpoint`` and streaming state have somewhere to live.
     """
     sc = spark.sparkContext
@@ -57,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tidewater-checkpoints-")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")

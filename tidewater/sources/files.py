@@ -7,6 +7,9 @@ They refuse to replace an existing output unless the caller passes another ``mod
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -65,21 +68,42 @@ def read_text_lines(spark: SparkSession, pattern: str, with_file_name: bool = Fa
 _NO_NULL_TEXT = "\u0000"
 
 
+def _files_by_header(spark: SparkSession, pattern: str) -> dict[str, list[str]]:
+    """The files that match ``pattern``, by their first line. Only one line per file reaches the driver."""
+    lines = spark.read.text(pattern).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("start"), "value",
+        F.monotonically_increasing_id().alias("place"))
+    first = lines.filter("start = 0").groupBy("path").agg(F.min_by("value", "place").alias("header"))
+    files: dict[str, list[str]] = {}
+    for row in first.orderBy("header", "path").collect():
+        files.setdefault(row.header, []).append(unquote(row.path))
+    return files
+
+
 def read_csv_by_header(spark: SparkSession, pattern: str, columns: list[str] | None = None,
-                       sep: str = ",") -> DataFrame:
+                       sep: str = ",", malformed: str | None = None) -> DataFrame:
     """Read CSV files with a header row, every field as text, and select ``columns`` by name.
 
-    Binding by name (not position) keeps the result right when files order or add columns
-    differently; typing is left to the caller, who parses text explicitly. An unquoted
-    empty field reads as null and a quoted empty field as the empty string, so text
-    written as ``""`` comes back exactly as stored.
+    Files with equal headers are read together and the groups are joined by column name, so files
+    may order or add columns differently; a column that only some files have is null for the
+    others. Typing is left to the caller. An unquoted empty field reads as null and a quoted
+    empty field as the empty string, so text written as ``""`` comes back exactly as stored.
+    ``malformed`` names a further column for the text of lines whose fields don't fit the header.
     """
-    df = (spark.read.option("header", "true").option("sep", sep)
-          .option("inferSchema", "false").option("multiLine", "false")
-          .option("nullValue", _NO_NULL_TEXT)
-          .option("mode", "PERMISSIVE").csv(pattern))
+    groups = []
+    for paths in _files_by_header(spark, pattern).values():
+        reader = (spark.read.option("header", "true").option("sep", sep).option("inferSchema", "false")
+                  .option("multiLine", "false").option("nullValue", _NO_NULL_TEXT).option("mode", "PERMISSIVE"))
+        names = reader.csv(paths[0]).columns
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in names + [malformed] * bool(malformed)])
+        if malformed:
+            reader = reader.option("columnNameOfCorruptRecord", malformed)
+        groups.append(reader.schema(schema).csv(paths))
+    if not groups:
+        raise ValueError(f"no lines in {pattern}")
+    df = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), groups)
     if columns is not None:
-        df = df.select([F.col(f"`{c}`").alias(c) for c in columns])
+        df = df.select([F.col(f"`{c}`").alias(c) for c in columns + [malformed] * bool(malformed)])
     return df
 
 
