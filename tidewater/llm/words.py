@@ -36,17 +36,24 @@ def mix(h: np.ndarray) -> np.ndarray:
 class _Powers:
     """Powers of the hash base and of its inverse, grown to the longest buffer seen."""
 
-    up = down = np.ones(1, np.uint64)
+    def __init__(self) -> None:
+        self.up = self.down = np.ones(1, np.uint64)
 
-    @classmethod
-    def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(cls.up) < n:
+    def __reduce__(self) -> tuple:
+        """Functions that are sent to tasks take no table along; each task makes its own."""
+        return _Powers, ()
+
+    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) < n:
             size = max(n, PIECE_BYTES + 1)
             for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1
-                setattr(cls, name, np.cumprod(steps, dtype=np.uint64))
-        return cls.up, cls.down
+                setattr(self, name, np.cumprod(steps, dtype=np.uint64))
+        return self.up, self.down
+
+
+_POWERS = _Powers()
 
 
 @dataclass
@@ -75,7 +82,7 @@ class Texts:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray, lower: bool) -> np.ndarray:
         """64-bit hash of each byte range, equal for equal bytes (A-Z folded when ``lower``)."""
-        up, down = _Powers.upto(len(self.data) + 1)
+        up, down = _POWERS.upto(len(self.data) + 1)
         codes = _BYTE_CODES[LOWER] if lower else _BYTE_CODES
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(codes[self.data] * up[:len(self.data)], out=sums[1:])
