@@ -20,7 +20,7 @@ from tidewater.llm.decontamination import drop_leaks, find_leaks
 from tidewater.llm.divergence_rules import apply_rules
 from tidewater.llm.line_dedup import drop_repeated_lines
 from tidewater.llm.mixing import mix_sources, repeat_documents
-from tidewater.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from tidewater.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, parity_sketch
 from tidewater.llm.quality_classifier import fit_rules, score_quality
 from tidewater.llm.sharding import assign_shards
 from tidewater.llm.text_statistics import count
@@ -116,6 +116,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert find_near_duplicates(table(spark).limit(0)).count() == 0
 
 
+def test_parity_sketches_never_overstate_a_difference():
+    rng = np.random.default_rng(5)
+    for size in (1, 40, 900, 5000):
+        one = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        other = np.unique(np.concatenate([one[size // 5:], rng.integers(0, 1 << 63, size // 6, dtype=np.uint64)]))
+        bits = np.unpackbits((parity_sketch(one) ^ parity_sketch(other)).view(np.uint8)).sum()
+        assert bits <= len(np.setxor1d(one, other))
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(0, 20)] + [(100, k) for k in range(101, 120)] + [(100, 101)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

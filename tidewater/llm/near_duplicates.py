@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
@@ -25,6 +25,8 @@ _RNG = np.random.default_rng(8)
 _FACTORS = _RNG.integers(0, 1 << 31, PERMUTATIONS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _BAND_FACTORS = _RNG.integers(1, 1 << 63, BAND_ROWS, dtype=np.uint64) | np.uint64(1)
 _ROWS_AT_ONCE = 4096
+#: Length of a set's parity sketch in 64-bit words.
+PARITY_LONGS = 16
 
 
 def shingle_sets(texts: Texts, n: int) -> Iterator[np.ndarray]:
@@ -63,6 +65,20 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return mix((rows * _BAND_FACTORS).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Deal a set over ``64 * PARITY_LONGS`` bins; a bit tells whether its bin holds an odd number.
+
+    Two sets differ by at least as many members as their sketches differ by bits.
+    """
+    bins = 64 * PARITY_LONGS
+    odd = np.bincount((shingles % np.uint64(bins)).astype(np.int64), minlength=bins) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _differing_bits(one: str, other: str) -> Column:
+    return sum((F.bit_count(F.col(f"{one}.w{i}").bitwiseXOR(F.col(f"{other}.w{i}"))) for i in range(PARITY_LONGS)), F.lit(0))
+
+
 def _signatures(docs: DataFrame, n: int) -> DataFrame:
     """``doc_id``, set size, a 128-bit hash of the set (two longs) and its band keys."""
 
@@ -100,33 +116,45 @@ def _sharing_rare_shingles(apart: DataFrame, docs: DataFrame, n: int, similarity
 
     Each set is put in order, rarest shingles first. Two sets that are similar enough must meet within
     the first few of the smaller and somewhat more of the larger one. What many documents share comes
-    last, so it proposes no pairs; neither do members of one component.
+    last, so it proposes no pairs; neither do members of one component, nor sets whose parity sketches
+    prove that they differ by too many shingles.
     """
+    words = [f"w{i}" for i in range(PARITY_LONGS)]
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in pieces(batch.column(1)):
-                found = [s.view(np.int64) for s in shingle_sets(texts, n)]
+                hashed = list(shingle_sets(texts, n))
+                parity = np.stack([parity_sketch(s) for s in hashed], axis=1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(texts.first_row, len(texts)), pa.array(found, pa.list_(pa.int64()))],
-                    ["node", "shingles"])
+                    [batch.column(0).slice(texts.first_row, len(texts)),
+                     pa.array([s.view(np.int64) for s in hashed], pa.list_(pa.int64())),
+                     pa.StructArray.from_arrays([pa.array(w) for w in parity], words)], ["node", "shingles", "parity"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = _texts_of(apart.select(F.col("node").alias("id")), docs)
-    shingles = settled(texts.mapInArrow(sets, f"node {kind}, shingles array<long>").join(apart, "node").select(
-        "node", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")), "shingles")
+    fields = ", ".join(f"{w}: long" for w in words)
+    found = texts.mapInArrow(sets, f"node {kind}, shingles array<long>, parity struct<{fields}>")
+    # A repeated row counts once, and texts that share an id stay apart by the hash of their set.
+    whole = settled(found.withColumn("mark", F.xxhash64("shingles")).join(apart, "node").dropDuplicates(["node", "mark"]),
+                    "apart-sets")
+    shingles = whole.select("node", "mark", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     often = shingles.groupBy("shingle").agg(F.count("*").alias("often"))
-    place = F.row_number().over(Window.partitionBy("node").orderBy("often", "shingle"))
+    place = F.row_number().over(Window.partitionBy("node", "mark").orderBy("often", "shingle"))
     # What lies behind a shingle, itself included, is the most that two sets share if they first meet there.
     first = (shingles.join(often, "shingle").withColumn("behind", F.col("size") - place + 1)
              .filter((F.col("behind") >= F.col("size") * similarity - 1e-6) & (F.col("often") > 1)))
-    first = settled(first.select("node", "root", "size", "shingle", "behind"), "rare-shingles")
+    first = settled(first.join(whole.select("node", "mark", "root", "parity"), ["node", "mark"]).select(
+        "node", "root", "size", "parity", "shingle", "behind"), "rare-shingles")
     roots = first.groupBy("shingle", "root").agg(F.count("*").alias("members"))
     mixed = roots.groupBy("shingle").agg(F.max(F.struct("members", "root"))["root"].alias("main"), F.count("*").alias("roots"))
     # Members of the largest component under a shingle only meet those of the others.
     few = first.join(mixed.filter("roots > 1").select("shingle", "main"), "shingle").filter("root <> main").drop("main")
     one, other = few.alias("one"), first.alias("other")
-    needed = (F.col("one.size") + F.col("other.size")) * (similarity / (1 + similarity)) - 1e-6
-    may_match = (F.col("one.root") != F.col("other.root")) & (F.least("one.behind", "other.behind") >= needed)
+    sizes = F.col("one.size") + F.col("other.size")
+    may_match = ((F.col("one.root") != F.col("other.root"))
+                 & (F.least("one.behind", "other.behind") >= sizes * (similarity / (1 + similarity)) - 1e-6)
+                 & (_differing_bits("one.parity", "other.parity") <= sizes * ((1 - similarity) / (1 + similarity)) + 1e-6))
     return one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & may_match).select(
         F.least("one.node", "other.node").alias("a"), F.greatest("one.node", "other.node").alias("b")).distinct()
 
