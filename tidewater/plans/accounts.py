@@ -7,12 +7,16 @@ from the (pruned) scan rather than from a shared cached copy.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.custom import BatchProcessor, process_batches
+from tidewater.operators.custom import BatchProcessor, process_batches, scalar_function
 from tidewater.sources.files import read_table, write_parquet
 from tidewater.sources.literal import rows_as_json
 
@@ -158,3 +162,30 @@ def run_screening(spark: SparkSession, accounts_path: str, adults_path: str, age
     return spark.read.parquet(status_path)
 
 
+# Characters with the Unicode property White_Space.
+WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def plain_name(name: str) -> str:
+    """A name in lower case, with single spaces between its parts and none around it."""
+    return re.sub(f"[{WHITE_SPACE}]+", " ", name).strip(" ").lower()
+
+
+def duplicate_candidates(accounts: DataFrame, normalize: Callable[[str], str] = plain_name) -> DataFrame:
+    """Groups of accounts with the same age and the same name after ``normalize``, and the id to keep.
+
+    Accounts without a name or an age are in no group. The smallest id of a group is the one to keep.
+    """
+    def normalized(names: pd.Series) -> pd.Series:
+        return names.map(normalize)
+
+    named = accounts.filter("name is not null and age is not null").select("account_id", "name", "age")
+    keyed = named.select("account_id", "age", scalar_function(normalized, "string")("name").alias("name_key"))
+    groups = keyed.groupBy("name_key", "age").agg(F.array_sort(F.collect_set("account_id")).alias("account_ids"))
+    return groups.filter(F.size("account_ids") > 1).select(
+        "name_key", "age", "account_ids", F.col("account_ids")[0].alias("keep_account_id"))
+
+
+def account_duplicate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that may belong to one person: same age, and same name but for case and spaces."""
+    return duplicate_candidates(read_accounts(spark, tables_dir))

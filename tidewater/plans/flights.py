@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.dates import is_padded_iso_date, parse_loose_date
 from tidewater.functions.numbers import is_unparsable_number, parse_decimal_text
 from tidewater.operators.aggregates import distinct_count_by, grouped_mean
+from tidewater.operators.custom import combine_records
 from tidewater.operators.graph import bfs_hops
 from tidewater.sources.files import TABLE_SCHEMAS, read_csv_by_header, read_parquet, read_table, write_csv
 
@@ -473,18 +474,51 @@ FILES_PER_DATE = 4
 FLIGHT_KEY = ["flight_date", "reporting_airline", "flight_number_reporting_airline", "origin"]
 
 
-def latest_per_flight(records: DataFrame) -> DataFrame:
+def latest_per_flight(records: DataFrame, columns: list[str] = FEED_COLUMNS) -> DataFrame:
     """The current record per flight: latest ``ingested_at``, ties to the largest flight_id.
 
     A max over a struct ordered (ingested_at, flight_id, ...) picks the winner inside one
     partial-then-final aggregate, so the result is independent of row order and merging
     is associative, commutative and idempotent.
     """
-    others = [c for c in FEED_COLUMNS if c not in FLIGHT_KEY and c not in ("ingested_at", "flight_id")]
+    others = [c for c in columns if c not in FLIGHT_KEY and c not in ("ingested_at", "flight_id")]
     best = F.max(F.struct("ingested_at", "flight_id", *others)).alias("__best")
     return (records.groupBy(*FLIGHT_KEY).agg(best)
             .select(*[F.col(f"__best.{c}").alias(c) if c not in FLIGHT_KEY else F.col(c)
-                      for c in FEED_COLUMNS]))
+                      for c in columns]))
+
+
+def airline_punctuality_by_month(spark: SparkSession, tables_dir: str, delayed_minutes: float = 15) -> DataFrame:
+    """Flights flown, share departing at least ``delayed_minutes`` late and mean delay, per airline and month.
+
+    Corrections replace the records they correct before anything is counted.
+    """
+    current = latest_per_flight(read_flights(spark, tables_dir), [*FLIGHT_KEY, "cancelled", "dep_delay"])
+    delay = parse_decimal_text("dep_delay")
+    flown = current.filter(parse_decimal_text("cancelled") == 0).select(
+        "reporting_airline", F.date_format(parse_loose_date("flight_date"), "yyyy-MM").alias("month"), delay.alias("delay"))
+    monthly = flown.filter("month is not null and delay is not null").groupBy("reporting_airline", "month").agg(
+        F.count("*").alias("flights"), F.count_if(F.col("delay") >= delayed_minutes).alias("delayed"),
+        F.avg("delay").alias("mean_dep_delay"))
+    return monthly.select("reporting_airline", "month", "flights", "delayed",
+                          (F.col("delayed") / F.col("flights")).alias("delayed_share"), "mean_dep_delay")
+
+
+def later_record(one: dict, other: dict) -> dict:
+    """The record with the later flight date, then the later load, then the larger id; null counts as earliest."""
+    def age(record: dict) -> list:
+        return [(record[c] is not None, record[c] or 0) for c in ("flight_date", "ingested_at", "flight_id")]
+
+    return max(one, other, key=age)
+
+
+def aircraft_last_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each aircraft last landed, found by combining its uncancelled flights two at a time."""
+    landed = read_flights(spark, tables_dir).filter(parse_decimal_text("cancelled") == 0).select(
+        "tail_number", parse_loose_date("flight_date").alias("flight_date"), F.col("dest").alias("airport"),
+        "flight_id", "ingested_at").filter("flight_date is not null")
+    return combine_records(landed, ["tail_number"], later_record).drop("ingested_at").select(
+        "tail_number", "flight_date", "airport", "flight_id")
 
 
 def flights_upsert_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,16 +4,17 @@ A word count is scan -> tokenize (native regex) -> explode -> partial count -> s
 word -> final count. Frequent words ("the") are combined in the map tasks, so a skewed
 word distribution shuffles one partial row per word per task.
 
-Metrics are plain aggregates. In the file jobs they are gathered with ``DataFrame.observe``
-during the same pass that writes the counts, so they cost no extra scan.
+Metrics are plain aggregates, so a retried task never counts twice.
 """
 
 from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import partial
+from inspect import signature
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import (
@@ -279,6 +280,22 @@ def word_count_user_tokenizer(spark: SparkSession, tables_dir: str) -> DataFrame
     return emitted.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words most characteristic of each file: frequent in it, rare among the other files.
+
+    A word scores its count times the logarithm of all files over those that hold it.
+    """
+    lines = read_lines(spark, tables_dir)
+    counts = words(lines, keep=["file_name"]).groupBy("file_name", F.lower("word").alias("word")).agg(
+        F.count("*").alias("count"))
+    holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
+    files = lines.agg(F.count_distinct("file_name")).scalar()
+    scored = counts.join(holders, "word").select(
+        "file_name", "word", "count", F.round(F.col("count") * F.ln(files / F.col("holders")), 6).alias("score"))
+    rank = F.row_number().over(Window.partitionBy("file_name").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).filter(F.col("rank") <= k).select("file_name", "rank", "word", "count", "score")
+
+
 def user_tokenizer_small_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: the small-word total reported by the user tokenizer."""
     emitted = user_tokenized_words(read_lines(spark, tables_dir))
@@ -286,7 +303,7 @@ def user_tokenizer_small_words(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 # ---------------------------------------------------------------------------------------
-# File jobs: text files in, 'word: count' lines out, metrics observed on the way
+# File jobs: text files in, 'word: count' lines out, and metrics
 # ---------------------------------------------------------------------------------------
 
 @dataclass
@@ -303,18 +320,15 @@ def run_word_count(spark: SparkSession, input_pattern: str, output_path: str,
     ``tokenizer`` is a rule name (``unicode``, ``contraction``, ``ascii``), a Java regular
     expression, or a user function of one line yielding ``(word, small)`` rows (such as
     ``contraction_words``); for a user function the small-word total counts the rows it
-    flags. Lines are read with blank lines kept. ``clean_lines_first`` trims U+0000..U+0020
+    flags, and one with a parameter ``small_word_length`` is given that length. Lines are read with blank lines kept. ``clean_lines_first`` trims U+0000..U+0020
     and drops empty lines before tokenizing (the metrics are taken before the drop). The
     returned metrics hold the raw UTF-8 and trimmed UTF-16 length distributions, the
-    blank-line counts under both rules, and the token and small-word totals, all gathered
-    while the counts are written.
+    blank-line counts under both rules, and the token and small-word totals.
     """
     lines = read_text_lines(spark, input_pattern)
-    line_obs = Observation("line_metrics")
     raw_len, trimmed_len = utf8_length("value"), utf16_length(trim_control("value"))
     blank_u, blank_t = is_blank_unicode("value"), is_blank_trimmed("value")
-    lines = lines.observe(
-        line_obs,
+    line_totals = lines.agg(
         F.count(F.lit(1)).alias("lines"),
         F.min(raw_len).alias("min_bytes"), F.max(raw_len).alias("max_bytes"),
         F.sum(raw_len).alias("sum_bytes"),
@@ -325,17 +339,18 @@ def run_word_count(spark: SparkSession, input_pattern: str, output_path: str,
     )
     if clean_lines_first:
         lines = clean(lines)
-    word_obs = Observation("word_metrics")
     if callable(tokenizer):
+        if "small_word_length" in signature(tokenizer).parameters:
+            tokenizer = partial(tokenizer, small_word_length=small_word_length)
         emitted = user_tokenized_words(lines, tokenizer)
         small = F.count_if("small")
     else:
         emitted = words(lines, tokenizer)
         small = F.count_if(F.length("word") < small_word_length)
-    occurrences = emitted.observe(word_obs, F.count(F.lit(1)).alias("tokens"), small.alias("small_words"))
-    counts = occurrences.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    word_totals = emitted.agg(F.count(F.lit(1)).alias("tokens"), small.alias("small_words"))
+    counts = emitted.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     write_text(format_count("word", "count"), output_path, shards=shards, source=counts)
-    metrics = {**line_obs.get, **word_obs.get}
+    metrics = line_totals.first().asDict() | word_totals.first().asDict()
     n = metrics.get("lines") or 0
     metrics["mean_bytes"] = (metrics["sum_bytes"] / n) if n else None
     metrics["mean_trimmed_utf16"] = (metrics["sum_trimmed_utf16"] / n) if n else None
