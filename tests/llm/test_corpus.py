@@ -142,6 +142,14 @@ def test_repeated_windows_of_lines_go_once(spark):
     assert drop_repeated_lines(table(spark).limit(0)).count() == 0
 
 
+def test_repeated_lines_go_at_the_edges_of_texts(spark):
+    texts = ["only line", "only line", "one\ntwo", "one\ntwo", "one\ntwo\nthree", "new\none\ntwo", "", "", "new\nonly line\nend"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in drop_repeated_lines(docs).collect()}
+    assert found == {0: ("only line", 1, 0), 1: ("", 1, 1), 2: ("one\ntwo", 2, 0), 3: ("", 2, 2), 4: ("three", 3, 2),
+                     5: ("new", 3, 2), 6: ("", 1, 0), 7: ("", 1, 0), 8: (texts[8], 3, 0)}
+
+
 def test_leaks_are_found_through_changed_words(spark):
     items = [words(30), words(15), words(8)]
     changed = list(items[0])

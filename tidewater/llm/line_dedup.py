@@ -1,7 +1,8 @@
 """Line deduplication over overlapping windows of three lines.
 
-Every three consecutive lines are hashed. Of the places where a window occurs, the first (lowest
-document, then position) stays; the lines that later ones cover are removed, each once.
+Every three consecutive lines are hashed; a mark before the first and after the last line counts as
+one, so texts of one or two lines have windows too. Of the places where a window occurs, the first
+(lowest document, then position) stays; the lines that later ones cover are removed, each once.
 """
 
 from __future__ import annotations
@@ -12,34 +13,38 @@ from pyspark.sql import functions as F
 from tidewater.llm.tables import as_record, from_record
 
 WINDOW = 3
+#: Stands before the first and after the last line; no line holds a line break.
+EDGE = "\n"
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Replace ``text`` by what remains of it and add ``n_lines`` and ``n_removed``.
 
-    Windows of blank lines only don't count, and texts of fewer than three lines have no window. Rows
+    Windows of blank lines only don't count. A repeated line stays if its neighbours differ. Rows
     equal in key and text are one document and share its result. A null text stays null, without
     lines. A row without a key comes before all others. No rows give no rows.
     """
     ids = {"by_key": F.xxhash64(key), "by_text": F.xxhash64(text)}
+    edge = F.array(F.lit(EDGE))
     lines = docs.filter(F.col(text).isNotNull()).select(
-        F.col(key).alias("key"), *[h.alias(n) for n, h in ids.items()], F.split(text, "\n").alias("lines"))
+        F.col(key).alias("key"), *[h.alias(n) for n, h in ids.items()], F.concat(edge, F.split(text, "\n"), edge).alias("lines"))
     at = F.col("at")
     window = [F.get("lines", at + i) for i in range(WINDOW)]
-    windows = (lines.filter(F.size("lines") >= WINDOW)
-               .select("*", F.explode(F.sequence(F.lit(0), F.size("lines") - WINDOW)).alias("at"))
+    windows = (lines.select("*", F.explode(F.sequence(F.lit(0), F.size("lines") - WINDOW)).alias("at"))
                .filter(F.concat(*window).rlike(r"[^\x20\x09-\x0D]"))
                .select(F.xxhash64(*window).alias("window"), F.struct("key", "by_text", "at", "by_key").alias("place")))
     repeated = windows.groupBy("window").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first <> last")
     later = windows.join(repeated.select("window", "first"), "window").filter(~F.col("place").eqNullSafe(F.col("first")))
     covered = later.groupBy("place.by_key", "place.by_text").agg(F.collect_set("place.at").alias("starts"))
+    # The mark in front shifts each line by one place.
     covered = covered.select("by_key", "by_text", F.array_distinct(F.flatten(F.transform(
-        "starts", lambda p: F.sequence(p, p + WINDOW - 1)))).alias("covered"))
+        "starts", lambda p: F.sequence(p - 1, p + WINDOW - 2)))).alias("covered"))
     rows = as_record(docs, body=F.col(text), **ids).join(covered, ["by_key", "by_text"], "left")
     split = F.split("body", "\n")
     gone = F.map_from_arrays("covered", F.transform("covered", lambda _: F.lit(True)))
     kept = F.filter(split, lambda _, i: gone[i].isNull())
+    removed = F.size(F.filter("covered", lambda i: (i >= 0) & (i < F.size(split))))
     return from_record(rows, **{
         text: F.when(F.col("covered").isNull(), F.col("body")).otherwise(F.array_join(kept, "\n")),
         "n_lines": F.when(F.col("body").isNull(), 0).otherwise(F.size(split)).cast("long"),
-        "n_removed": F.coalesce(F.when(F.col("covered").isNotNull(), F.size("covered")), F.lit(0)).cast("long")})
+        "n_removed": F.coalesce(F.when(F.col("covered").isNotNull(), removed), F.lit(0)).cast("long")})
