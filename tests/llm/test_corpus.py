@@ -116,6 +116,20 @@ def test_near_duplicates_equal_brute_force(spark):
     assert find_near_duplicates(table(spark).limit(0)).count() == 0
 
 
+def test_near_duplicates_with_shared_and_missing_ids(spark):
+    one, other, third = (" ".join(words(60)) for _ in range(3))
+    rows = [(1, one), (2, one + " end"), (2, other), (2, other), (3, third), (3, one + " more"),
+            (None, third + " end"), (None, "no " + " ".join(BASE)), (None, " ".join(BASE)), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in drop_near_duplicates(docs).collect()]
+    bare = [t for i, t in kept if i is None]
+    assert sorted(r for r in kept if r[0] is not None) == sorted([(1, one), (2, other), (3, third)])
+    assert len(bare) == 2 and None in bare and set(bare) < {None, rows[7][1], rows[8][1]}
+    found = find_near_duplicates(docs).collect()
+    assert len(found) == len(rows) and sum(r.kept for r in found) == 6
+    assert Counter(r.component_id for r in found) == {1: 3, 2: 2, 3: 2, None: 3}
+
+
 def test_parity_sketches_never_overstate_a_difference():
     rng = np.random.default_rng(5)
     for size in (1, 40, 900, 5000):

@@ -79,6 +79,14 @@ def _differing_bits(one: str, other: str) -> Column:
     return sum((F.bit_count(F.col(f"{one}.w{i}").bitwiseXOR(F.col(f"{other}.w{i}"))) for i in range(PARITY_LONGS)), F.lit(0))
 
 
+def _row_key(docs: DataFrame) -> Column:
+    """One key for each distinct pair of id and text, in the order of ids; rows without an id come last."""
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    # The cast makes all fields nullable, as they are in what Python returns.
+    return key.cast(f"struct<no_id: boolean, id: {kind}, text: bigint>")
+
+
 def _signatures(docs: DataFrame, n: int) -> DataFrame:
     """``doc_id``, set size, a 128-bit hash of the set (two longs) and its band keys."""
 
@@ -135,16 +143,15 @@ def _sharing_rare_shingles(apart: DataFrame, docs: DataFrame, n: int, similarity
     texts = _texts_of(apart.select(F.col("node").alias("id")), docs)
     fields = ", ".join(f"{w}: long" for w in words)
     found = texts.mapInArrow(sets, f"node {kind}, shingles array<long>, parity struct<{fields}>")
-    # A repeated row counts once, and texts that share an id stay apart by the hash of their set.
-    whole = settled(found.withColumn("mark", F.xxhash64("shingles")).join(apart, "node").dropDuplicates(["node", "mark"]),
-                    "apart-sets")
-    shingles = whole.select("node", "mark", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    # A repeated row counts once.
+    whole = settled(found.join(apart, "node").dropDuplicates(["node"]), "apart-sets")
+    shingles = whole.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     often = shingles.groupBy("shingle").agg(F.count("*").alias("often"))
-    place = F.row_number().over(Window.partitionBy("node", "mark").orderBy("often", "shingle"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("often", "shingle"))
     # What lies behind a shingle, itself included, is the most that two sets share if they first meet there.
     first = (shingles.join(often, "shingle").withColumn("behind", F.col("size") - place + 1)
              .filter((F.col("behind") >= F.col("size") * similarity - 1e-6) & (F.col("often") > 1)))
-    first = settled(first.join(whole.select("node", "mark", "root", "parity"), ["node", "mark"]).select(
+    first = settled(first.join(whole.select("node", "root", "parity"), "node").select(
         "node", "root", "size", "parity", "shingle", "behind"), "rare-shingles")
     roots = first.groupBy("shingle", "root").agg(F.count("*").alias("members"))
     mixed = roots.groupBy("shingle").agg(F.max(F.struct("members", "root"))["root"].alias("main"), F.count("*").alias("roots"))
@@ -180,18 +187,10 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, n: int, similarity: float) ->
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(check, f"a {kind}, b {kind}").distinct()
 
 
-def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``doc_id`` and ``text``.
-
-    Documents whose sets have at least ``similarity`` in common (Jaccard) are linked, and
-    ``component_id`` is the smallest id that links can reach; only that document is ``kept``. Equal
-    sets are linked by their hash, so copies never meet as pairs. In each bucket of a band all
-    members are compared with the smallest. Members that are still apart after that are compared
-    with each other wherever they share rare shingles, as all similar ones do. Null and empty texts have no links. A row without an id is kept and gets no
-    component. Ids should be unique: rows that share one share its links. No rows give no rows.
-    """
+def _judged(docs: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """``node``, ``n_shingles`` and ``root`` for every row of ``doc_id``, a unique key of its text, and ``text``."""
     signed = settled(_signatures(docs, shingle_words), "signatures")
-    sets = settled(signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b").agg(
+    sets = settled(signed.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("node"), F.first("bands").alias("bands")), "shingle-sets")
     members = sets.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("centre"), F.max("node").alias("last")).filter("centre <> last")
@@ -210,20 +209,34 @@ def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: fl
     placed = sets.select("set_a", "set_b", "node").join(roots, "node", "left").select(
         "set_a", "set_b", F.coalesce("root", "node").alias("root"))
     judged = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(placed, ["set_a", "set_b"], "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("root", "doc_id"))
-    return judged.select("doc_id", "n_shingles", component.alias("component_id"),
-                         F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
+    return judged.select(F.col("doc_id").alias("node"), "n_shingles", F.coalesce("root", "doc_id").alias("root"))
+
+
+def find_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``doc_id`` and ``text``.
+
+    Documents whose sets have at least ``similarity`` in common (Jaccard) are linked, and
+    ``component_id`` is the smallest id that links can reach; only that document is ``kept``. Equal
+    sets are linked by their hash, so copies never meet as pairs. In each bucket of a band all
+    members are compared with the smallest. Members that are still apart after that are compared
+    with each other wherever they share rare shingles, as all similar ones do. Null and empty texts
+    have no links. Rows equal in id and text are one document. Different texts that share an id are
+    documents of their own, so one ``component_id`` may stand for several components. Rows without an
+    id come last; a component of nothing else has a null ``component_id``. No rows give no rows.
+    """
+    judged = _judged(docs.select(_row_key(docs).alias("doc_id"), "text"), shingle_words, similarity)
+    return judged.select(F.col("node.id").alias("doc_id"), "n_shingles", F.col("root.id").alias("component_id"),
+                         (F.col("node") == F.col("root")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
     """One document of each group of near copies, with all its columns.
 
-    Of rows that share an id, one stays; of rows without an id, one for each text.
+    Of rows equal in id and text, one stays.
     """
-    judged = find_near_duplicates(docs, shingle_words, similarity)
-    dropped = judged.filter("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    text_hash = F.xxhash64("text")
-    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), text_hash)).orderBy(text_hash)
-    rows = as_record(docs, doc_id=F.col("doc_id"), text=F.col("text")).join(
-        dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    key = _row_key(docs)
+    judged = _judged(docs.select(key.alias("doc_id"), "text"), shingle_words, similarity)
+    dropped = judged.filter("node <> root").select(F.col("node").alias("dropped")).distinct()
+    rows = as_record(docs, key=key).join(dropped, F.col("key") == F.col("dropped"), "left_anti")
+    same = Window.partitionBy("key").orderBy("key")
     return from_record(rows.withColumn("place", F.row_number().over(same)).filter("place = 1"))
