@@ -275,6 +275,14 @@ def test_trust_flows_along_links_and_distrust_against_them(spark):
     assert math.isclose(got["a"], a, rel_tol=1e-6) and math.isclose(got["c"], a * 0.85 / 4, rel_tol=1e-6)
 
 
+def test_distrust_passes_hosts_with_thousands_of_links(spark):
+    links = [(f"fan{i}", "bad", 1) for i in range(2000)] + [("far", "fan0", 1), ("farther", "far", 1)]
+    scores = host_scores(spark.createDataFrame([("bad", 0.0, 1.0)], "host string, trust double, distrust double"),
+                         spark.createDataFrame(links, "source string, target string, links long"))
+    got = {r.host: r.distrust for r in scores.collect()}
+    assert len(got) == 2003 and math.isclose(got["farther"], 0.15 * 0.85 ** 3 / 2000, rel_tol=1e-6)
+
+
 def test_rules_learn_a_conjunction(spark):
     values = RNG.random((2000, 3))
     labels = ((values[:, 0] > 0.5) & (values[:, 2] <= 0.4)).astype(float)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,11 +52,12 @@ def longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
 
 
 def host_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
-                max_passes: int = 50) -> DataFrame:
+                max_passes: int | None = None) -> DataFrame:
     """``trust`` and ``distrust`` per host from ``seeds`` (host, trust, distrust).
 
     ``links`` has one row per pair of hosts (source, target, links). Both flows run in one table, the
-    distrust flow over turned links. A pass stops the search once no score moves by ``tolerance``.
+    distrust flow over turned links. The search stops once no score grows by more than ``tolerance``
+    of itself; a host reached for the first time grows by all of its score, so the flows go on to the last one.
     """
     flows = links.filter(F.col("source") != F.col("target")).select(F.explode(F.array(
         F.struct(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"), "links"),
@@ -68,7 +70,7 @@ def host_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.85, toler
         F.lit("trust"), F.col("trust"), F.lit("distrust"), F.col("distrust"))).alias("kind", "seed")).filter("seed > 0")
     base = settled(base.select("kind", "host", (F.col("seed") * (1 - damping)).alias("score")), "host-seeds")
     scores = base.withColumn("moved", F.col("score"))
-    for _ in range(max_passes):
+    for _ in count() if max_passes is None else range(max_passes):
         # What arrived in the last pass moves on; sums of it are the scores.
         step = (scores.filter(F.col("moved") > 0).join(flows, ["kind", "host"])
                 .select("kind", F.col("to").alias("host"), F.lit(0.0).alias("score"),
@@ -76,7 +78,7 @@ def host_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.85, toler
         kept = scores.select("kind", "host", "score", F.lit(0.0).alias("moved"))
         scores = settled(kept.unionByName(step).groupBy("kind", "host").agg(
             F.sum(F.col("score") + F.col("moved")).alias("score"), F.sum("moved").alias("moved")), "host-scores")
-        if (scores.agg(F.max("moved")).first()[0] or 0.0) < tolerance:
+        if scores.filter(F.col("moved") > F.col("score") * tolerance).isEmpty():
             break
     return scores.groupBy("host").agg(
         *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")])
