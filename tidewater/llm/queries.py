@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.decontamination import find_leaks
 from tidewater.llm.divergence_rules import apply_rules
+from tidewater.llm.hard_negatives import mine_hard_negatives, whole_components
 from tidewater.llm.line_dedup import drop_repeated_lines
+from tidewater.llm.main_text import extract_main_text
 from tidewater.llm.mixing import mix_sources
 from tidewater.llm.near_duplicates import find_near_duplicates
+from tidewater.llm.phrases import mine_phrases
 from tidewater.llm.quality_classifier import fit_quality, score_quality
 from tidewater.llm.sharding import assign_shards
 from tidewater.llm.tables import is_in_fold
 from tidewater.llm.toxicity import fit_toxicity, score_toxicity
-from tidewater.llm.url_filter import Rule, judge_urls
+from tidewater.llm.url_filter import Rule, host_of, judge_urls
 
 N_SHARDS = 40
 #: Weights that sources get in turn, in the order of their names.
@@ -98,3 +101,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(docs, _table(spark, folder, "labels").filter(~held_out))
     return score_toxicity(docs, model, ["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 firmest phrases of every language."""
+    return mine_phrases(_table(spark, folder, "documents"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(_table(spark, folder, "pages"), host_of(F.col("url")), ["page_id", "url"])
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Near vectors of other labels for one row in a hundred; some labels are moved on by one first."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").select(
+        F.col("vec_id").alias("id"), label.alias("label"), whole_components(F.col("embedding"), 256).alias("vector"))
+    return mine_hard_negatives(vectors, F.col("id") % 100 == 0)
