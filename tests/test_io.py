@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions import text as tf
-from tidewater.plans import text
+from tidewater.plans import flights, text
 from tidewater.sources.files import read_csv_by_header, read_parquet, read_text_lines, write_csv, write_parquet, write_text
 
 # lines made up for the test: blank, padded, a trailing carriage return, non-ASCII text
@@ -43,6 +44,38 @@ def test_csv_files_with_other_column_orders(spark, scratch):
     assert [r.bad for r in back.collect() if r.bad] == ["3,EEE"]
 
 
+def feed_file(folder, name, header, *lines):
+    """A feed file made up for the test."""
+    with open(os.path.join(folder, f"{name}.csv"), "w") as f:
+        f.write("\n".join([",".join(header), *lines, ""]))
+
+
+PUBLIC = {v: k for k, v in flights.CSV_HEADER_NAMES.items()}
+FIELDS = ["2024-01-02", "7", "A City", "AAA", "B City", "BBB", "100.00", "1500.00", "0.00"]
+
+
+def test_feed_files_may_name_columns_either_way(spark, scratch):
+    feed_file(scratch, "own", ["flight_id", *flights.NEEDED_COLUMNS], "1," + ",".join(FIELDS))
+    feed_file(scratch, "public", [PUBLIC[c] for c in ["flight_id", *flights.NEEDED_COLUMNS]], "2," + ",".join(FIELDS))
+    typed, _ = flights.ingest_feed(flights.read_flights_csv(spark, f"{scratch}/*.csv"))
+    assert sorted((r.flight_id, str(r.flight_date), r.distance) for r in typed.collect()) == [
+        (1, "2024-01-02", 1500), (2, "2024-01-02", 1500)]
+
+
+def test_short_lines_are_kept_out_whatever_is_read(spark, scratch):
+    feed_file(scratch, "a", [*flights.NEEDED_COLUMNS, "unknown_to_the_feed"], ",".join(FIELDS) + ",x", "2024-01-03,8,C City", ",".join(FIELDS))
+    typed, rejected = flights.ingest_feed(flights.read_flights_csv(spark, f"{scratch}/*.csv"))
+    assert [r.flight_date for r in typed.select("flight_date").collect()] == ["2024-01-02"] and typed.count() == 1
+    assert {r.bad_field for r in rejected.select("bad_field").collect()} == {"malformed_line"} and rejected.count() == 2
+
+
+def test_each_feed_file_needs_its_columns(spark, scratch):
+    feed_file(scratch, "whole", flights.NEEDED_COLUMNS, ",".join(FIELDS))
+    feed_file(scratch, "part", [c for c in flights.NEEDED_COLUMNS if c != "distance"], ",".join(FIELDS[:8]))
+    with pytest.raises(ValueError, match="part.csv has no column distance"):
+        flights.read_flights_csv(spark, f"{scratch}/*.csv")
+
+
 def test_parquet_round_trip_with_declared_schema(spark, scratch):
     df = spark.createDataFrame([(1, "x", 2.5)], "id int, name string, v double")
     out = os.path.join(scratch, "pq")

@@ -81,22 +81,13 @@ def read_flights_csv(spark: SparkSession, pattern: str, sep: str = ",") -> DataF
 
     Headers may use either the feed's own names or the public CSV names in
     ``CSV_HEADER_NAMES``. Columns the feed does not know are ignored; missing optional
-    columns come back null, and a missing needed one (``NEEDED_COLUMNS``) is an error. The
+    columns come back null, and a file without a needed one (``NEEDED_COLUMNS``) is an error. The
     text of a line with more or fewer fields than its header stands in ``malformed_line``.
     """
-    df = read_csv_by_header(spark, pattern, sep=sep, malformed="malformed_line")
-    for header, name in CSV_HEADER_NAMES.items():
-        if header in df.columns and name not in df.columns:
-            df = df.withColumnRenamed(header, name)
-    cols = []
-    for name in FEED_COLUMNS:
-        if name in df.columns:
-            cols.append(F.col(f"`{name}`").cast("string").alias(name))
-        elif name in NEEDED_COLUMNS:
-            raise ValueError(f"the feed files have no column {name}")
-        else:
-            cols.append(F.lit(None).cast("string").alias(name))
-    return df.select(*cols, "malformed_line")
+    df = read_csv_by_header(spark, pattern, sep=sep, malformed="malformed_line", names=CSV_HEADER_NAMES,
+                            needed=NEEDED_COLUMNS)
+    known = [F.col(name) if name in df.columns else F.lit(None).cast("string").alias(name) for name in FEED_COLUMNS]
+    return df.select(*known, "malformed_line")
 
 
 def offending_field():
@@ -161,7 +152,7 @@ def qualifying_flights(raw: DataFrame) -> DataFrame:
     kept = raw.filter((cancelled == 0) & (distance > 1000))
     return kept.select(
         "flight_date",
-        F.col("flight_number_reporting_airline").cast("long").alias("flight_number_reporting_airline"),
+        F.col("flight_number_reporting_airline").try_cast("long").alias("flight_number_reporting_airline"),
         "origin_city_name", "origin", "dest_city_name", "dest",
         parse_decimal_text("actual_elapsed_time").alias("elapse_time"),
         parse_decimal_text("distance").cast("long").alias("distance"),
@@ -224,10 +215,10 @@ def run_altitude_job(spark: SparkSession, flights_pattern: str, airports_path: s
                      order_by: list[str] | None = None, use_sql: bool = False) -> DataFrame:
     """Read feed CSV files and the airports Parquet file, write the per-origin mean as CSV.
 
-    The output has a header row with ``origin`` first. ``use_sql`` runs the SQL form of the
-    job (no limit). Returns the written result read back.
+    Lines whose fields don't fit their file's header take no part. The output has a header row with
+    ``origin`` first. ``use_sql`` runs the SQL form of the job (no limit). Returns the written result read back.
     """
-    flights = read_flights_csv(spark, flights_pattern)
+    flights = read_flights_csv(spark, flights_pattern).filter("malformed_line is null")
     airports = read_parquet(spark, airports_path, AIRPORT_SCHEMA)
     if use_sql:
         result = altitude_diff_sql(spark, flights, airports)

@@ -80,22 +80,29 @@ def _files_by_header(spark: SparkSession, pattern: str) -> dict[str, list[str]]:
     return files
 
 
-def read_csv_by_header(spark: SparkSession, pattern: str, columns: list[str] | None = None,
-                       sep: str = ",", malformed: str | None = None) -> DataFrame:
+def read_csv_by_header(spark: SparkSession, pattern: str, columns: list[str] | None = None, sep: str = ",",
+                       malformed: str | None = None, names: dict[str, str] | None = None,
+                       needed: list[str] | None = None) -> DataFrame:
     """Read CSV files with a header row, every field as text, and select ``columns`` by name.
 
     Files with equal headers are read together and the groups are joined by column name, so files
     may order or add columns differently; a column that only some files have is null for the
-    others. Typing is left to the caller. An unquoted empty field reads as null and a quoted
-    empty field as the empty string, so text written as ``""`` comes back exactly as stored.
+    others. ``names`` maps header names to others, in each file on its own. A file without one of the
+    columns ``needed`` is an error. Typing is left to the caller. An unquoted empty field reads as null
+    and a quoted empty field as the empty string, so text written as ``""`` comes back exactly as stored.
     ``malformed`` names a further column for the text of lines whose fields don't fit the header.
     """
     groups = []
     for paths in _files_by_header(spark, pattern).values():
+        # Without pruning, a line is checked against its whole header, whichever columns are used later.
         reader = (spark.read.option("header", "true").option("sep", sep).option("inferSchema", "false")
-                  .option("multiLine", "false").option("nullValue", _NO_NULL_TEXT).option("mode", "PERMISSIVE"))
-        names = reader.csv(paths[0]).columns
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in names + [malformed] * bool(malformed)])
+                  .option("columnPruning", "false").option("multiLine", "false")
+                  .option("nullValue", _NO_NULL_TEXT).option("mode", "PERMISSIVE"))
+        header = reader.csv(paths[0]).columns
+        own = [c if (names or {}).get(c, c) in header else (names or {}).get(c, c) for c in header]
+        for missing in set(needed or []) - set(own):
+            raise ValueError(f"{paths[0]} has no column {missing}")
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in own + [malformed] * bool(malformed)])
         if malformed:
             reader = reader.option("columnNameOfCorruptRecord", malformed)
         groups.append(reader.schema(schema).csv(paths))
