@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from functools import partial
 from inspect import signature
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.text import (
@@ -296,6 +296,24 @@ def file_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFram
     return scored.withColumn("rank", rank).filter(F.col("rank") <= k).select("file_name", "rank", "word", "count", "score")
 
 
+def word_collocations(spark: SparkSession, tables_dir: str, min_count: int = 5) -> DataFrame:
+    """Neighbouring words of a line, lower-cased, that occur together at least ``min_count`` times.
+
+    ``lift`` is how many times more often they do than if words followed each other at random.
+    """
+    found = F.transform(tokens("value", "unicode"), F.lower)
+    pairs = F.arrays_zip(F.slice(found, 1, F.greatest(F.size(found) - 1, F.lit(0))).alias("first_word"),
+                         F.slice(found, 2, F.greatest(F.size(found) - 1, F.lit(0))).alias("second_word"))
+    counts = read_lines(spark, tables_dir).select(F.inline(pairs)).groupBy("first_word", "second_word").agg(
+        F.count("*").alias("count"))
+    firsts = counts.groupBy("first_word").agg(F.sum("count").alias("a"))
+    seconds = counts.groupBy("second_word").agg(F.sum("count").alias("b"))
+    every = firsts.agg(F.sum("a").alias("n"))  # one row
+    return (counts.filter(F.col("count") >= min_count).join(firsts, "first_word").join(seconds, "second_word")
+            .crossJoin(F.broadcast(every)).select(
+                "first_word", "second_word", "count", (F.col("count") / F.col("a") * F.col("n") / F.col("b")).alias("lift")))
+
+
 def user_tokenizer_small_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: the small-word total reported by the user tokenizer."""
     emitted = user_tokenized_words(read_lines(spark, tables_dir))
@@ -312,46 +330,72 @@ class WordCountRun:
     metrics: dict
 
 
+# What a word count says about the lines it read: aggregates over a column of lines, null elsewhere.
+LINE_METRICS = {
+    "lines": (F.count, F.col),
+    "min_bytes": (F.min, utf8_length), "max_bytes": (F.max, utf8_length), "sum_bytes": (F.sum, utf8_length),
+    "min_trimmed_utf16": (F.min, lambda c: utf16_length(trim_control(c))),
+    "max_trimmed_utf16": (F.max, lambda c: utf16_length(trim_control(c))),
+    "sum_trimmed_utf16": (F.sum, lambda c: utf16_length(trim_control(c))),
+    "empty_unicode": (F.count_if, is_blank_unicode), "nonempty_unicode": (F.count_if, lambda c: ~is_blank_unicode(c)),
+    "empty_trimmed": (F.count_if, is_blank_trimmed), "nonempty_trimmed": (F.count_if, lambda c: ~is_blank_trimmed(c)),
+}
+
+
+def lines_and_words(lines: DataFrame, tokenizer, clean_lines_first: bool = False,
+                    small_word_length: int = SMALL_WORD_LENGTH) -> DataFrame:
+    """Each line once (``line``) and each of its words (``word``, ``small``), in one pass over the lines."""
+    if callable(tokenizer):
+        if "small_word_length" in signature(tokenizer).parameters:
+            tokenizer = partial(tokenizer, small_word_length=small_word_length)
+
+        def expand(line: str | None, control: str = "".join(map(chr, range(33)))):
+            yield None, None, line
+            kept = line.strip(control) if clean_lines_first and line is not None else line
+            if kept or not clean_lines_first:
+                yield from ((*row, None) for row in tokenizer(kept))
+
+        return flat_map_values(lines, "value", expand, "word string, small boolean, line string")
+    found = tokens(trim_control("value") if clean_lines_first else "value", tokenizer)
+    none = F.lit(None).cast("string")
+    rows = F.concat(F.array(F.struct(none.alias("word"), F.col("value").alias("line"))),
+                    F.transform(found, lambda w: F.struct(w.alias("word"), none.alias("line"))))
+    return lines.select(F.inline(rows)).withColumn("small", F.length("word") < small_word_length)
+
+
 def run_word_count(spark: SparkSession, input_pattern: str, output_path: str,
-                   tokenizer="unicode", clean_lines_first: bool = False,
-                   small_word_length: int = SMALL_WORD_LENGTH, shards: int | None = None) -> WordCountRun:
+                   tokenizer="unicode", clean_lines_first: bool = False, small_word_length: int = SMALL_WORD_LENGTH,
+                   shards: int | None = None, crlf: bool = False) -> WordCountRun:
     """Count words in text files and write one ``word: count`` line per distinct word.
 
     ``tokenizer`` is a rule name (``unicode``, ``contraction``, ``ascii``), a Java regular
     expression, or a user function of one line yielding ``(word, small)`` rows (such as
     ``contraction_words``); for a user function the small-word total counts the rows it
-    flags, and one with a parameter ``small_word_length`` is given that length. Lines are read with blank lines kept. ``clean_lines_first`` trims U+0000..U+0020
-    and drops empty lines before tokenizing (the metrics are taken before the drop). The
-    returned metrics hold the raw UTF-8 and trimmed UTF-16 length distributions, the
-    blank-line counts under both rules, and the token and small-word totals.
+    flags, and one with a parameter ``small_word_length`` is given that length. Lines are read with
+    blank lines kept; with ``crlf``, a carriage return before the line break belongs to the break.
+    ``clean_lines_first`` trims U+0000..U+0020 and drops empty lines before tokenizing (the metrics
+    are taken before the drop). The returned metrics hold the raw UTF-8 and trimmed UTF-16 length
+    distributions, the blank-line counts under both rules, and the token and small-word totals.
+
+    The files are read once. Lines are totalled along with the words, as one more group, and the
+    metrics are observed on the totals while these are written. A task that runs again, or a lost
+    executor, doesn't change them.
     """
     lines = read_text_lines(spark, input_pattern)
-    raw_len, trimmed_len = utf8_length("value"), utf16_length(trim_control("value"))
-    blank_u, blank_t = is_blank_unicode("value"), is_blank_trimmed("value")
-    line_totals = lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.min(raw_len).alias("min_bytes"), F.max(raw_len).alias("max_bytes"),
-        F.sum(raw_len).alias("sum_bytes"),
-        F.min(trimmed_len).alias("min_trimmed_utf16"), F.max(trimmed_len).alias("max_trimmed_utf16"),
-        F.sum(trimmed_len).alias("sum_trimmed_utf16"),
-        F.count_if(blank_u).alias("empty_unicode"), F.count_if(~blank_u).alias("nonempty_unicode"),
-        F.count_if(blank_t).alias("empty_trimmed"), F.count_if(~blank_t).alias("nonempty_trimmed"),
-    )
-    if clean_lines_first:
-        lines = clean(lines)
-    if callable(tokenizer):
-        if "small_word_length" in signature(tokenizer).parameters:
-            tokenizer = partial(tokenizer, small_word_length=small_word_length)
-        emitted = user_tokenized_words(lines, tokenizer)
-        small = F.count_if("small")
-    else:
-        emitted = words(lines, tokenizer)
-        small = F.count_if(F.length("word") < small_word_length)
-    word_totals = emitted.agg(F.count(F.lit(1)).alias("tokens"), small.alias("small_words"))
-    counts = emitted.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    write_text(format_count("word", "count"), output_path, shards=shards, source=counts)
-    metrics = line_totals.first().asDict() | word_totals.first().asDict()
-    n = metrics.get("lines") or 0
+    if crlf:
+        lines = lines.select(F.regexp_replace("value", r"\r\z", "").alias("value"))
+    rows = lines_and_words(lines, tokenizer, clean_lines_first, small_word_length)
+    totals = rows.groupBy("word").agg(F.count("word").alias("count"), F.count_if("small").alias("small_words"),
+                                      *[total(of("line")).alias(name) for name, (total, of) in LINE_METRICS.items()])
+    if shards is not None:
+        totals = totals.repartition(shards)
+    seen = Observation("word count")
+    # The lines' group alone has values other than null and zero in these columns.
+    watched = totals.observe(seen, F.sum("count").alias("tokens"), F.sum("small_words").alias("small_words"),
+                             *[(F.min if name.startswith("min") else F.max)(name).alias(name) for name in LINE_METRICS])
+    write_text(format_count("word", "count"), output_path, source=watched.filter("word is not null"))
+    metrics = {name: value if value is not None or name[:3] in ("min", "max", "sum") else 0 for name, value in seen.get.items()}
+    n = metrics["lines"]
     metrics["mean_bytes"] = (metrics["sum_bytes"] / n) if n else None
     metrics["mean_trimmed_utf16"] = (metrics["sum_trimmed_utf16"] / n) if n else None
     metrics["small_word_length"] = small_word_length
