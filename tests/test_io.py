@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidewater.functions import text as tf
-from tidewater.plans import flights, text
+from tidewater.plans import accounts, flights, text
 from tidewater.sources.files import read_csv_by_header, read_parquet, read_text_lines, write_csv, write_parquet, write_text
 
 # lines made up for the test: blank, padded, a trailing carriage return, non-ASCII text
@@ -76,6 +76,17 @@ def test_each_feed_file_needs_its_columns(spark, scratch):
         flights.read_flights_csv(spark, f"{scratch}/*.csv")
 
 
+def test_account_lines_of_many_forms(spark):
+    # account lines made up for the test
+    good = ['{"age": 5, "account_id": 1, "contact": {"email": "a@b"}, "x": [1, "y"]}', '{"age": "6"}', "{}",
+            '{"age": null, "name": "  \u00dc ", "is_active": false}']
+    bad = [None, "", "[1]", "3", "{} {}", "{},{}", '{"age": 5', '{"age": 5.5}', '{"age": true}', '{"age": "old"}', '{"age": 99999999999999999999}']
+    typed, rejected = accounts.parse_account_lines(spark.createDataFrame([(v,) for v in good + bad], "value string"))
+    assert {tuple(r) for r in typed.collect()} == {
+        (1, None, 5, None, "a@b", None), (None, None, 6, None, None, None), (None,) * 6, (None, "  \u00dc ", None, None, None, False)}
+    assert sorted((r.value for r in rejected.collect()), key=repr) == sorted(bad, key=repr)
+
+
 def test_parquet_round_trip_with_declared_schema(spark, scratch):
     df = spark.createDataFrame([(1, "x", 2.5)], "id int, name string, v double")
     out = os.path.join(scratch, "pq")

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.custom import BatchProcessor, process_batches, scalar_function
-from tidewater.sources.files import read_table, write_parquet
+from tidewater.sources.files import TABLE_SCHEMAS, read_parquet, read_table, read_text_lines, write_parquet
 from tidewater.sources.literal import rows_as_json
 
 ACCOUNT_COLUMNS = ["account_id", "name", "age", "gender", "email", "is_active"]
@@ -189,3 +189,37 @@ def duplicate_candidates(accounts: DataFrame, normalize: Callable[[str], str] =
 def account_duplicate_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts that may belong to one person: same age, and same name but for case and spaces."""
     return duplicate_candidates(read_accounts(spark, tables_dir))
+
+
+def parse_account_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Type JSON lines (column ``value``) whose fields differ in presence, type and nesting.
+
+    Returns the accounts and the quarantine. A good line is one JSON object whose ``age`` is a whole
+    number, the text of one, or missing; ``email`` may stand inside ``contact``. Other fields are ignored and
+    missing ones are null. The quarantine keeps each other line whole, with the ``reason``.
+    """
+    # In brackets, text after the object is an error or a second element.
+    read = F.try_parse_json(F.concat(F.lit("["), "value", F.lit("]")))
+
+    def field(path: str, kind: str) -> Column:
+        return F.try_variant_get("parsed", f"$[0]{path}", kind)
+
+    age = field(".age", "string")
+    reason = F.when(F.coalesce(~F.schema_of_variant(field("", "variant")).startswith("OBJECT"), F.lit(True))
+                    | F.try_variant_get("parsed", "$[1]", "variant").isNotNull(), "not one JSON object").when(
+        ~age.rlike(r"\A[+-]?[0-9]+\z") | (age.isNotNull() & age.try_cast("long").isNull()), "age is not a whole number")
+    tagged = lines.select("value", read.alias("parsed")).withColumn("reason", reason)
+    good = tagged.filter("reason is null").select(
+        field(".account_id", "long").alias("account_id"), field(".name", "string").alias("name"),
+        age.try_cast("long").alias("age"), field(".gender", "string").alias("gender"),
+        F.coalesce(field(".email", "string"), field(".contact.email", "string")).alias("email"),
+        field(".is_active", "boolean").alias("is_active"))
+    return good, tagged.filter("reason is not null").select("value", "reason")
+
+
+def run_json_ingest(spark: SparkSession, pattern: str, table_path: str, quarantine_path: str) -> DataFrame:
+    """Load files of JSON lines into a typed account table, bad lines into a quarantine; return the table read back."""
+    good, bad = parse_account_lines(read_text_lines(spark, pattern))
+    write_parquet(good, table_path)
+    write_parquet(bad, quarantine_path)
+    return read_parquet(spark, table_path, TABLE_SCHEMAS["accounts"])
