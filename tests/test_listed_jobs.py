@@ -81,3 +81,17 @@ def test_file_keywords(spark, small):
     for name, words in counts.items():
         scores = sorted((n * math.log(len(counts) / holders[w]) for w, n in words.items()), reverse=True)[:10]
         assert len(found[name]) == len(scores) and all(abs(a - b) < 2e-6 for a, b in zip(found[name], scores))
+
+
+def test_word_collocations(spark, small):
+    counts, firsts, seconds = Counter(), Counter(), Counter()
+    for r in rows(spark, small, "text_lines"):
+        words = [w.lower() for w in regex.findall(r"[\p{L}\p{N}_']+", r.value)]
+        counts.update(zip(words, words[1:]))
+    for (a, b), n in counts.items():
+        firsts[a] += n
+        seconds[b] += n
+    every = counts.total()
+    wanted = {(a, b, n): n * every / (firsts[a] * seconds[b]) for (a, b), n in counts.items() if n >= 5}
+    found = {tuple(r)[:3]: r.lift for r in text.word_collocations(spark, small).collect()}
+    assert found.keys() == wanted.keys() and all(math.isclose(found[k], wanted[k]) for k in wanted) and wanted

@@ -70,7 +70,6 @@ CASES = [
     (text.blank_line_counts, text_sql.BLANK_LINE_COUNTS_SQL),
     (text.small_word_count, text_sql.SMALL_WORD_COUNT_SQL),
     (text.top_words, text_sql.TOP_WORDS_SQL),
-    (text.word_collocations, text_sql.WORD_COLLOCATIONS_SQL),
 ]
 
 

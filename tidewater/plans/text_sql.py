@@ -111,12 +111,3 @@ SELECT file_name, count(*) AS lines, CAST(min(strlen(value)) AS BIGINT) AS min_l
        count(*) FILTER (WHERE {_TRIMMED} = '') AS blank_trimmed
 FROM text_lines GROUP BY file_name
 """
-
-WORD_COLLOCATIONS_SQL = f"""
-WITH lines AS (SELECT list_transform(regexp_extract_all(value, {_UNICODE}), lambda w: lower(w)) AS w FROM text_lines),
-pairs AS (SELECT w[i] AS first_word, w[i + 1] AS second_word FROM (SELECT w, unnest(range(1, len(w))) AS i FROM lines)),
-counts AS (SELECT first_word, second_word, count(*) AS n FROM pairs GROUP BY ALL)
-SELECT first_word, second_word, n, n / a * every / b
-FROM (SELECT *, sum(n) OVER (PARTITION BY first_word) AS a, sum(n) OVER (PARTITION BY second_word) AS b, sum(n) OVER () AS every FROM counts)
-WHERE n >= 5
-"""
