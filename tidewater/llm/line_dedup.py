@@ -1,6 +1,6 @@
 """Line deduplication over overlapping windows of three lines.
 
-Every three consecutive lines are hashed; a mark before the first and after the last line counts as
+Every three consecutive lines are hashed to 128 bits; a mark before the first and after the last line counts as
 one, so texts of one or two lines have windows too. Of the places where a window occurs, the first
 (lowest document, then position) stays; the lines that later ones cover are removed, each once.
 """
@@ -32,7 +32,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     window = [F.get("lines", at + i) for i in range(WINDOW)]
     windows = (lines.select("*", F.explode(F.sequence(F.lit(0), F.size("lines") - WINDOW)).alias("at"))
                .filter(F.concat(*window).rlike(r"[^\x20\x09-\x0D]"))
-               .select(F.xxhash64(*window).alias("window"), F.struct("key", "by_text", "at", "by_key").alias("place")))
+               .select(F.struct(F.xxhash64(*window), F.xxhash64(F.lit(1), *window)).alias("window"), F.struct("key", "by_text", "at", "by_key").alias("place")))
     repeated = windows.groupBy("window").agg(F.min("place").alias("first"), F.max("place").alias("last")).filter("first <> last")
     later = windows.join(repeated.select("window", "first"), "window").filter(~F.col("place").eqNullSafe(F.col("first")))
     covered = later.groupBy("place.by_key", "place.by_text").agg(F.collect_set("place.at").alias("starts"))
@@ -41,10 +41,13 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
         "starts", lambda p: F.sequence(p - 1, p + WINDOW - 2)))).alias("covered"))
     rows = as_record(docs, body=F.col(text), **ids).join(covered, ["by_key", "by_text"], "left")
     split = F.split("body", "\n")
-    gone = F.map_from_arrays("covered", F.transform("covered", lambda _: F.lit(True)))
-    kept = F.filter(split, lambda _, i: gone[i].isNull())
-    removed = F.size(F.filter("covered", lambda i: (i >= 0) & (i < F.size(split))))
+    # The inner function gets lines and places as values, so that they are made once for a text and not for each line.
+    left = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "covered")
+    kept = F.get(F.transform(F.array(F.struct(split.alias("lines"), left.alias("left"))), lambda t: F.struct(
+        F.array_join(F.transform(t["left"], lambda i: t["lines"][i]), "\n").alias("text"),
+        (F.size(t["lines"]) - F.size(t["left"])).alias("n_removed"))), 0)
+    rows = rows.withColumn("rest", F.when(F.col("covered").isNotNull() & F.col("body").isNotNull(), kept))
     return from_record(rows, **{
-        text: F.when(F.col("covered").isNull(), F.col("body")).otherwise(F.array_join(kept, "\n")),
+        text: F.coalesce("rest.text", "body"),
         "n_lines": F.when(F.col("body").isNull(), 0).otherwise(F.size(split)).cast("long"),
-        "n_removed": F.coalesce(F.when(F.col("covered").isNotNull(), removed), F.lit(0)).cast("long")})
+        "n_removed": F.coalesce("rest.n_removed", F.lit(0)).cast("long")})
