@@ -175,8 +175,8 @@ def test_leaks_are_found_through_changed_words(spark):
                                       "item_id long, text string")
     n = len(TEXTS)
     assert {(r.doc_id, r.item_id) for r in find_leaks(table(spark, texts), benchmark).collect()} == {
-        (n, 0), (n + 1, 1), (n + 2, 2)}
-    assert drop_leaks(table(spark, texts), benchmark).count() == len(texts) + 3 - 3
+        (n, 0), (n + 1, 1), (n + 2, 2), (10, 11)}
+    assert drop_leaks(table(spark, texts), benchmark).count() == len(texts) + 3 - 4
     assert find_leaks(table(spark), benchmark.limit(0)).count() == 0
 
 

@@ -10,10 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import HashFilter
-
-#: Offsets that each mask looks at within a window of ``SPAN`` words.
-MASKS = ((0, 1, 2, 3, 4), (0, 1, 3, 7, 8), (0, 3, 4, 7, 9))
+from tidewater.llm.tables import HashFilter, as_record, from_record
+
+#: Offsets that each mask looks at within a window of ``SPAN`` words, and the lengths of the items it is for.
+#: Whichever words of an item may differ, one of its masks misses them all.
+MASKS = (
+    ((0,), 1, 1), ((0, 1), 2, 2), ((0, 1, 2), 3, 3), ((0, 1, 2, 3), 4, 4), ((0, 1, 2), 5, 12), ((0, 1, 4), 5, 5),
+    ((0, 1, 2, 3, 4), 13, None), ((0, 1, 3, 7, 8), 13, None), ((0, 3, 4, 7, 9), 13, None),
+)
 SPAN = 10
 #: Words compared in one stretch, and words looked at on either side of a hit.
 WINDOW, NEAR = 13, 12
@@ -24,11 +28,19 @@ def normalized_words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def _seeds(rows: DataFrame) -> DataFrame:
-    """One row per word position of ``words`` and mask that fits there, with the ``seed`` hash."""
-    at = rows.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("at"))
-    hashes = [F.when(F.col("at") + mask[-1] < F.size("words"),
-                     F.xxhash64(F.lit(i), *[F.get("words", F.col("at") + k) for k in mask])) for i, mask in enumerate(MASKS)]
+def _seeds(rows: DataFrame, lengths: set[int], own_length: bool = False) -> DataFrame:
+    """One row per word position of ``words`` and mask that fits there, with the ``seed`` hash.
+
+    Only masks for items of the ``lengths`` given are used, and with ``own_length`` only those for the row's own.
+    """
+    at, n = rows.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("at")), F.size("words")
+    hashes = []
+    for i, (mask, least, most) in enumerate(MASKS):
+        if any(least <= length <= (most or length) for length in lengths):
+            fits = F.col("at") + mask[-1] < n
+            if own_length:
+                fits &= n.between(least, most) if most else n >= least
+            hashes.append(F.when(fits, F.xxhash64(F.lit(i), *[F.get("words", F.col("at") + k) for k in mask])))
     return at.select("*", F.explode(F.array(*hashes)).alias("seed")).filter("seed is not null")
 
 
@@ -55,18 +67,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_equal: float = 0.8, ke
     """Pairs of ``doc_id`` and ``item_id`` where a document holds a passage of a benchmark item.
 
     ``equal_words`` counts the equal words in the best ``WINDOW`` aligned words; a pair counts from
-    ``min_equal`` of them, or of the whole item if that is shorter. Items of fewer than five words
-    have no seeds and are never found. Null and empty texts hold nothing. Repeated rows give one
+    ``min_equal`` of them, or of the whole item if that is shorter. Items of fewer than five words must be
+    there exactly. Items without words are never found. With other values of ``min_equal`` than the usual
+    one, passages with more changes may be missed. Null and empty texts hold nothing. Repeated rows give one
     pair. A bit set of fixed size drops most seeds of the documents before any shuffle; as the
     benchmark grows it lets more through, and never drops a hit.
     """
-    items = benchmark.filter("text is not null").select("item_id", normalized_words(F.col("text")).alias("words"))
-    theirs = _seeds(items).select(
+    items = benchmark.select("item_id", normalized_words(F.col("text")).alias("words")).filter("words[0] <> ''")
+    # Which of the 13 kinds of length there are decides which masks the documents are read with.
+    lengths = set(items.agg(F.collect_set(F.least(F.size("words"), F.lit(WINDOW)))).first()[0]) or {WINDOW}
+    theirs = _seeds(items, lengths, own_length=True).select(
         "item_id", "seed", F.least(F.size("words"), F.lit(WINDOW)).alias("length"), _around().alias("theirs"))
     known = HashFilter(theirs.select("seed"))
     words = docs.filter(F.col(text).isNotNull()).select(
         F.col(key).alias("doc_id"), normalized_words(F.col(text)).alias("words"))
-    ours = _seeds(words).filter(known.may_hold(F.col("seed"))).select("doc_id", "seed", _around().alias("ours"))
+    ours = _seeds(words, lengths).filter(known.may_hold(F.col("seed"))).select("doc_id", "seed", _around().alias("ours"))
     hits = ours.join(theirs, "seed").select(
         "doc_id", "item_id", "length", _equal_bits(F.col("ours"), F.col("theirs")).alias("bits"))
     best = hits.select("doc_id", "item_id", "length", _most_equal(F.col("bits")).alias("equal_words")).groupBy(
@@ -75,6 +90,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_equal: float = 0.8, ke
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that hold no benchmark passage; a row without an id is kept."""
-    leaks = find_leaks(docs, benchmark, key=key, text=text).select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaks, F.col(key) == F.col("leaked_id"), "left_anti")
+    """The documents that hold no benchmark passage; of equal ids, all go or stay.
+
+    Null and empty texts stay, and so does a row without an id. Columns of any name pass through.
+    """
+    leaks = find_leaks(docs, benchmark, key=key, text=text).select("doc_id").distinct()
+    return from_record(as_record(docs, key=F.col(key)).join(leaks, F.col("key") == F.col("doc_id"), "left_anti"))
