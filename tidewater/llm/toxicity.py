@@ -2,7 +2,7 @@
 
 Each word is read as a word and as its characters (pieces of five bytes). Two gated recurrent layers read
 a window of words forwards and backwards, and attention weighs their states into one score. A text
-scores as its worst window; neighbouring windows overlap by a quarter, and all of them are read. The network is trained
+scores as its worst window; neighbouring windows overlap by half, and all of them are read. The network is trained
 in numpy on a bounded sample of labelled texts.
 """
 
@@ -19,11 +19,11 @@ from pyspark.sql import types as T
 from tidewater.llm.text_statistics import map_texts
 from tidewater.llm.words import LOWER, Texts, mix, pieces
 
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 32, 16
 WORD_ROWS, PIECE_ROWS, WIDTH, HIDDEN = 1 << 15, 1 << 16, 6, 8
-#: Labelled texts to train on, half of each label at most, and the longest of them in characters.
-MAX_SAMPLE, MAX_TRAINING_CHARS = 3000, 20_000
-EPOCHS, BATCH, RATE = 6, 256, 0.01
+#: Labelled texts to train on, half of each label at most.
+MAX_SAMPLE = 3000
+EPOCHS, BATCH, RATE = 12, 256, 0.02
 
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
@@ -244,15 +244,15 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 1) -> Network:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPLE) -> Network:
     """Train on at most ``max_sample`` texts of ``labels`` (doc_id, toxic), chosen by a hash of the id.
 
-    Rows without an id, label or text are left out, and so are texts longer than
-    ``MAX_TRAINING_CHARS``: training keeps its whole sample in memory. Scoring has no such limit.
+    Rows without an id, label or text are left out. Texts are used whole, whatever their length; training
+    keeps its sample in memory.
     """
     known = labels.filter("doc_id is not null and toxic is not null").select(F.col("doc_id").alias("labelled"), "toxic")
     order = [F.xxhash64("labelled"), "labelled"]
     chosen = known.filter("toxic = 1").orderBy(*order).limit(max_sample // 2).unionByName(
         known.filter("toxic = 0").orderBy(*order).limit(max_sample // 2))
-    sample = docs.filter(F.char_length("text") <= MAX_TRAINING_CHARS).join(
-        chosen, F.col("doc_id") == F.col("labelled")).select("doc_id", "text", "toxic")
+    sample = docs.filter("text is not null").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).select(
+        "doc_id", "text", "toxic")
     found = sample.toPandas().sort_values(["doc_id", "text"])
     return train(found["text"].tolist(), found["toxic"].to_numpy(int))
 
