@@ -133,7 +133,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPLE
     """
     chosen = (labels.filter("doc_id is not null and quality is not null").select(F.col("doc_id").alias("labelled"), "quality")
               .orderBy(F.xxhash64("labelled"), "labelled").limit(max_sample))
-    sample = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("labelled"))
+    # The chosen labels are few, so they go to the texts.
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
     known = statistics()
     rows = with_counts(sample, ["doc_id", "quality"]).select("doc_id", "quality", *[c.alias(n) for n, c in known.items()])
     found = rows.toPandas().sort_values(["doc_id", *known]).reset_index(drop=True)
