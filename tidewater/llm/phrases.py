@@ -20,6 +20,8 @@ from tidewater.llm.words import LOWER, Texts, mix, pieces
 
 #: Most phrases that one trie holds; more of them take more tries, each with a pass of its own.
 TRIE_PHRASES = 1_000_000
+#: Shares that a language's phrases are ranked in before the best of all are found.
+RANKED_SHARES = 16
 BREAKS = np.zeros(256, bool)
 BREAKS[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
 BETWEEN = BREAKS.copy()
@@ -218,6 +220,9 @@ def mine_phrases(docs: DataFrame, min_count: int = 30, max_words: int = 4, top:
         return F.struct(score.alias("score"), left.alias("left"), l.alias("l"), r.alias("r"))
 
     scored = free.select("lang", "phrase", "a", F.array_min(F.transform(F.sequence(F.lit(1), n_words - 1), cut)).alias("cut"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
-    return scored.withColumn("rank", place).filter(F.col("rank") <= top).join(sizes, "lang").select(
+    # The best of each share of a language's phrases first, so that no task ranks all of them.
+    for share in ([F.pmod(F.xxhash64("phrase"), F.lit(RANKED_SHARES))], []):
+        best = Window.partitionBy("lang", *share).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        scored = scored.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top)
+    return scored.join(sizes, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
