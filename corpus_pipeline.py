@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm.decontamination import drop_leaks
-from tidewater.llm.mixing import mix_sources, repeat_documents
+from tidewater.llm.mixing import mix_documents
 from tidewater.llm.near_duplicates import drop_near_duplicates
-from tidewater.llm.quality_classifier import fit_quality, score_quality
+from tidewater.llm.quality_classifier import fit_quality, keep_quality
 from tidewater.llm.queries import N_SHARDS, source_weights
 from tidewater.llm.sharding import assign_shards
 from tidewater.llm.tables import settled
@@ -16,7 +16,7 @@ from tidewater.llm.tables import settled
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a rule ensemble, learnt from the labels, scores at a half or more."""
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_quality(docs, model).filter("score >= 0.5").drop("score")
+    return keep_quality(docs, model)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as their source's target asks; a document may be repeated or left out."""
-    return repeat_documents(mix_sources(docs, source_weights(docs))).select(*docs.columns)
+    return mix_documents(docs, source_weights(docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -65,17 +65,9 @@ def _cuts(measured: DataFrame, runs: DataFrame, filled: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("in"), F.col("order"))), F.min(run_begins) - 1).alias("cut"))
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: float = 2.0, seed: int = 17,
-                source: str = "source", text: str = "text", key: str = "doc_id") -> DataFrame:
-    """Add ``size`` (words), ``source_size``, ``target`` and ``copies`` to every document.
-
-    ``weights`` has one row per source: ``source`` (null stands for documents without one) and
-    ``weight``; a source that isn't listed weighs nothing. A source's epochs are its target over its
-    size. Each document is taken the whole number of times in that, and the documents first in a
-    seeded hash order once more, up to the one that brings the source nearest to its target.
-    Repeated rows fall together in that order. Empty and null texts have size 0. An empty table
-    stays empty.
-    """
+def _mixed(docs: DataFrame, weights: DataFrame, share: float, max_epochs: float, seed: int, source: str, text: str,
+           key: str) -> DataFrame:
+    """Whole rows as ``record`` beside ``size``, ``source_size``, ``target`` and ``copies``."""
     order = F.xxhash64(F.lit(seed), F.col(key), F.col(text))
     measured = settled(as_record(docs, source=F.col(source), size=n_words(F.col(text)), order=order).withColumn(
         "run", F.shiftright("order", 52) + RUNS_PER_SOURCE // 2), "mix-documents")
@@ -91,10 +83,33 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epo
     plan = settled(plan.select(F.col("source").alias("named"), "source_size", "target", "whole", "cut"), "mix-plan")
     mixed = measured.join(plan, F.col("source").eqNullSafe(F.col("named")))
     once_more = F.coalesce((F.col("order") <= F.col("cut")).cast("long"), F.lit(0))
-    return from_record(mixed, size=F.col("size"), source_size=F.col("source_size"), target=F.col("target"),
-                       copies=F.col("whole") + once_more)
+    return mixed.select("record", "size", "source_size", "target", (F.col("whole") + once_more).alias("copies"))
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: float = 2.0, seed: int = 17,
+                source: str = "source", text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Add ``size`` (words), ``source_size``, ``target`` and ``copies`` to every document.
+
+    ``weights`` has one row per source: ``source`` (null stands for documents without one) and
+    ``weight``; a source that isn't listed weighs nothing. A source's epochs are its target over its
+    size. Each document is taken the whole number of times in that, and the documents first in a
+    seeded hash order once more, up to the one that brings the source nearest to its target.
+    Repeated rows fall together in that order. Empty and null texts have size 0. An empty table
+    stays empty.
+    """
+    mixed = _mixed(docs, weights, share, max_epochs, seed, source, text, key)
+    return from_record(mixed, **{name: F.col(name) for name in ("size", "source_size", "target", "copies")})
 
 
 def repeat_documents(mixed: DataFrame) -> DataFrame:
     """The mix itself: every row as many times as its ``copies`` says."""
     return mixed.filter("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+
+
+def mix_documents(docs: DataFrame, weights: DataFrame, share: float = 1.5, max_epochs: float = 2.0, seed: int = 17,
+                  source: str = "source", text: str = "text", key: str = "doc_id") -> DataFrame:
+    """The mix that ``mix_sources`` plans, with the columns of ``docs`` only, whatever their names.
+
+    Documents without words are repeated like the others of their source.
+    """
+    return from_record(repeat_documents(_mixed(docs, weights, share, max_epochs, seed, source, text, key)))

@@ -141,10 +141,23 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPLE
     return fit_rules(list(known), found[list(known)].to_numpy(float), found["quality"].to_numpy(float))
 
 
+def _scored(docs: DataFrame, model: RuleEnsemble, text: str) -> DataFrame:
+    """Whole rows as ``record`` beside their ``score``."""
+    return with_counts(as_record(docs, text=F.col(text)), ["record"]).select("record", model.score().alias("score"))
+
+
 def score_quality(docs: DataFrame, model: RuleEnsemble, text: str = "text") -> DataFrame:
     """Add ``score``, the probability of good quality, to every row.
 
     Null and empty texts are scored as texts without words. Repeated rows score alike. An input column
     named ``score`` is replaced. No rows give no rows.
     """
-    return from_record(with_counts(as_record(docs, text=F.col(text)), ["record"]), score=model.score())
+    return from_record(_scored(docs, model, text), score=F.col("score"))
+
+
+def keep_quality(docs: DataFrame, model: RuleEnsemble, min_score: float = 0.5, text: str = "text") -> DataFrame:
+    """The rows that score at least ``min_score``, with their own columns only, whatever their names.
+
+    Null and empty texts are scored as texts without words. Repeated rows all stay or all go.
+    """
+    return from_record(_scored(docs, model, text).filter(F.col("score") >= min_score))
