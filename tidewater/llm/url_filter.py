@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +16,8 @@ from pyspark.sql import functions as F
 from tidewater.llm.tables import as_record, from_record, settled
 
 _LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
+#: Links of one host that a task gets at most, about, and steps of the search between two writes.
+PART_LINKS, STEPS_PER_WRITE = 10_000, 8
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -51,6 +52,29 @@ def longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*tries, F.lit(None).cast("struct<rule:string,verdict:string>"))
 
 
+def _flows(links: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Where scores go: the ``share`` that each ``to`` gets of what a host passes on.
+
+    A host's targets are dealt into its ``parts``, so no task gets all links of a hub. In part -1 every
+    host has one row for itself, through which it keeps what it has.
+    """
+    out = links.join(hosts, ["kind", "host"]).select(
+        "kind", "host", F.pmod(F.xxhash64("to"), F.col("parts")).cast("int").alias("part"), "to",
+        (F.col("links") / F.col("all_links")).alias("share"), F.lit(None).cast("int").alias("parts"))
+    own = hosts.select("kind", "host", F.lit(-1).alias("part"), F.col("host").alias("to"), F.lit(0.0).alias("share"), "parts")
+    return out.unionByName(own)
+
+
+def _pass_on(scores: DataFrame, flows: DataFrame, damping: float) -> DataFrame:
+    """One step: what reached a host in the last step (``moved``) goes on along its links."""
+    last_part = F.when(F.col("moved") > 0, F.col("parts") - 1).otherwise(F.lit(-1))
+    sent = scores.select("kind", "host", "score", "moved", F.explode(F.sequence(F.lit(-1), last_part)).alias("part"))
+    arrived = F.col("moved") * F.col("share") * damping
+    return sent.join(flows, ["kind", "host", "part"]).groupBy("kind", F.col("to").alias("host")).agg(
+        F.sum(F.when(F.col("part") < 0, F.col("score")).otherwise(arrived)).alias("score"),
+        F.sum(arrived).alias("moved"), F.max("parts").alias("parts"))
+
+
 def host_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-4,
                 max_passes: int | None = None) -> DataFrame:
     """``trust`` and ``distrust`` per host from ``seeds`` (host, trust, distrust).
@@ -58,29 +82,31 @@ def host_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.85, toler
     ``links`` has one row per pair of hosts (source, target, links). Both flows run in one table, the
     distrust flow over turned links. The search stops once no score grows by more than ``tolerance``
     of itself; a host reached for the first time grows by all of its score, so the flows go on to the last one.
+    Scores are written after one step, two more, four more, and from then on every ``STEPS_PER_WRITE``.
     """
-    flows = links.filter(F.col("source") != F.col("target")).select(F.explode(F.array(
-        F.struct(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"), "links"),
-        F.struct(F.lit("distrust").alias("kind"), F.col("target").alias("from"), F.col("source").alias("to"), "links"),
+    both = links.filter(F.col("source") != F.col("target")).select(F.explode(F.array(
+        F.struct(F.lit("trust").alias("kind"), F.col("source").alias("host"), F.col("target").alias("to"), "links"),
+        F.struct(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("to"), "links"),
     )).alias("flow")).select("flow.*")
-    out = flows.groupBy("kind", "from").agg(F.sum("links").alias("all_links"))
-    flows = settled(flows.join(out, ["kind", "from"]).select(
-        "kind", F.col("from").alias("host"), "to", (F.col("links") / F.col("all_links")).alias("share")), "host-links")
-    base = seeds.select("host", F.explode(F.create_map(
+    given = seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), F.col("trust"), F.lit("distrust"), F.col("distrust"))).alias("kind", "seed")).filter("seed > 0")
-    base = settled(base.select("kind", "host", (F.col("seed") * (1 - damping)).alias("score")), "host-seeds")
-    scores = base.withColumn("moved", F.col("score"))
-    for _ in count() if max_passes is None else range(max_passes):
-        # What arrived in the last pass moves on; sums of it are the scores.
-        step = (scores.filter(F.col("moved") > 0).join(flows, ["kind", "host"])
-                .select("kind", F.col("to").alias("host"), F.lit(0.0).alias("score"),
-                        (F.col("moved") * F.col("share") * damping).alias("moved")))
-        kept = scores.select("kind", "host", "score", F.lit(0.0).alias("moved"))
-        scores = settled(kept.unionByName(step).groupBy("kind", "host").agg(
-            F.sum(F.col("score") + F.col("moved")).alias("score"), F.sum("moved").alias("moved")), "host-scores")
+    known = (both.select("kind", "host", "links").unionByName(given, allowMissingColumns=True)
+             .unionByName(both.select("kind", F.col("to").alias("host")), allowMissingColumns=True))
+    hosts = settled(known.groupBy("kind", "host").agg(
+        F.sum("links").alias("all_links"), F.ceil(F.count("links") / PART_LINKS).cast("int").alias("parts"),
+        (F.coalesce(F.sum("seed"), F.lit(0.0)) * (1 - damping)).alias("seed")), "linked-hosts")
+    flows = settled(_flows(both, hosts), "host-links")
+    scores = hosts.select("kind", "host", F.col("seed").alias("score"), F.col("seed").alias("moved"), "parts")
+    done, steps = 0, 1
+    while max_passes is None or done < max_passes:
+        steps = steps if max_passes is None else min(steps, max_passes - done)
+        for _ in range(steps):
+            scores = _pass_on(scores, flows, damping)
+        scores = settled(scores, "host-scores")
         if scores.filter(F.col("moved") > F.col("score") * tolerance).isEmpty():
             break
-    return scores.groupBy("host").agg(
+        done, steps = done + steps, min(2 * steps, STEPS_PER_WRITE)
+    return scores.filter("score > 0").groupBy("host").agg(
         *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")])
 
 
