@@ -10,7 +10,7 @@ from tidewater.llm.near_duplicates import drop_near_duplicates
 from tidewater.llm.quality_classifier import fit_quality, keep_quality
 from tidewater.llm.queries import N_SHARDS, source_weights
 from tidewater.llm.sharding import assign_shards
-from tidewater.llm.tables import settled
+from tidewater.llm.tables import settled, working_tables
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +49,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table, each written as Parquet and read again."""
+    """Apply all stages to the documents table, each written as Parquet and read again.
+
+    Once a stage is written, what it was made from is deleted; only the last one's rows stay.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    with working_tables(spark) as delete_earlier:
+        for name, stage in STAGES:
+            docs = settled(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+            delete_earlier()
     return docs

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import Counter
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tidewater.llm import queries
 from tidewater.llm.url_filter import host_scores
+from tidewater.session import checkpoint_root
 
 RNG = np.random.default_rng(11)
 SOURCES = ["a", "b", "c", "d", None]
@@ -153,7 +155,10 @@ def test_pipeline_keeps_what_is_clean(spark, folder):
     assert sorted(set(good) - copies) == sorted(single)
     assert sorted(clean) == sorted(set(single) - {leak})
     assert set(mixed) <= set(clean) and max(Counter(mixed).values()) == 2 and sorted(sharded) == sorted(mixed)
+    before = set(os.listdir(unquote(urlparse(checkpoint_root(spark)).path)))
     whole = corpus_pipeline.run(spark, folder)
+    left = set(os.listdir(unquote(urlparse(checkpoint_root(spark)).path))) - before
+    assert [name.rsplit("-", 1)[0] for name in left] == ["sharding"]
     assert Counter(r.doc_id for r in whole.select("doc_id").collect()) == Counter(mixed)
     assert whole.agg(F.max("shard")).first()[0] < queries.N_SHARDS
     for d in kept:

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.session import scratch_path
 
 WORD = r"[^\x20\x09-\x0D]+"
+#: Folders that `settled` has written in the current block of `working_tables`.
+_WRITTEN: ContextVar[list[str]] = ContextVar("written")
 
 
 def as_record(df: DataFrame, **columns: Column) -> DataFrame:
@@ -32,14 +38,38 @@ def settled(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
     Later steps then read the stored rows instead of repeating the work, also after the loss of
-    an executor.
+    an executor. The table stays until a block of ``working_tables`` deletes it.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
+    _WRITTEN.get([]).append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Give a function that deletes all tables ``settled`` wrote in the block so far, but for the last.
+
+    Call it once the last one holds all that is still needed of the others. What is left at the end of
+    the block belongs to the block around it.
+    """
+    written: list[str] = []
+    around = _WRITTEN.get([])
+
+    def delete_earlier() -> None:
+        while len(written) > 1:
+            path = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    token = _WRITTEN.set(written)
+    try:
+        yield delete_earlier
+    finally:
+        _WRITTEN.reset(token)
+        around.extend(written)
+
+
 def unit(h: Column) -> Column:
     """A 64-bit hash as a number strictly between 0 and 1."""
     return (F.shiftrightunsigned(h, 12) + F.lit(0.5)) / F.lit(float(1 << 52))

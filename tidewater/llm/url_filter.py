@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.tables import as_record, from_record, settled
+from tidewater.llm.tables import as_record, from_record, settled, working_tables
 
 _LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 #: Links of one host that a task gets at most, about, and steps of the search between two writes.
@@ -98,14 +98,16 @@ def host_scores(seeds: DataFrame, links: DataFrame, damping: float = 0.85, toler
     flows = settled(_flows(both, hosts), "host-links")
     scores = hosts.select("kind", "host", F.col("seed").alias("score"), F.col("seed").alias("moved"), "parts")
     done, steps = 0, 1
-    while max_passes is None or done < max_passes:
-        steps = steps if max_passes is None else min(steps, max_passes - done)
-        for _ in range(steps):
-            scores = _pass_on(scores, flows, damping)
-        scores = settled(scores, "host-scores")
-        if scores.filter(F.col("moved") > F.col("score") * tolerance).isEmpty():
-            break
-        done, steps = done + steps, min(2 * steps, STEPS_PER_WRITE)
+    with working_tables(links.sparkSession) as delete_earlier:
+        while max_passes is None or done < max_passes:
+            steps = steps if max_passes is None else min(steps, max_passes - done)
+            for _ in range(steps):
+                scores = _pass_on(scores, flows, damping)
+            scores = settled(scores, "host-scores")
+            delete_earlier()
+            if scores.filter(F.col("moved") > F.col("score") * tolerance).isEmpty():
+                break
+            done, steps = done + steps, min(2 * steps, STEPS_PER_WRITE)
     return scores.filter("score > 0").groupBy("host").agg(
         *[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")])
 
