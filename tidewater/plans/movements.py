@@ -88,7 +88,7 @@ def flight_elapsed_time_estimates(spark: SparkSession, tables_dir: str, folds: i
         "flight_id", "origin", "dest", parse_decimal_text("distance").alias("miles"),
         parse_decimal_text("actual_elapsed_time").alias("elapse_time"), F.pmod(F.xxhash64("flight_id"), F.lit(folds)).alias("fold"))
     known = flights.groupBy("origin", "dest").agg(F.avg("miles").alias("route_miles"))
-    usual = flights.agg(F.coalesce(F.avg("miles"), F.lit(0.0)).alias("usual_miles"))
+    usual = flights.agg(F.coalesce(F.avg("miles"), F.lit(0.0))).scalar()
 
     # One row per fold: the sums that a least-squares line needs, over all other folds.
     x, y = F.col("miles"), F.col("elapse_time")
@@ -102,6 +102,6 @@ def flight_elapsed_time_estimates(spark: SparkSession, tables_dir: str, folds: i
     lines = others.select("own", F.coalesce(slope, F.lit(0.0)).alias("slope"), "n", "sx", "sy")
     lines = lines.select(F.col("own").alias("fold"), "slope", F.coalesce(
         F.try_divide(F.col("sy") - F.col("slope") * F.col("sx"), "n"), F.lit(0.0)).alias("start"))
-    miles = F.coalesce("miles", "route_miles", "usual_miles")
-    return (flights.join(known, ["origin", "dest"], "left").crossJoin(F.broadcast(usual)).join(F.broadcast(lines), "fold")
-            .select("flight_id", "elapse_time", (F.col("start") + F.col("slope") * miles).alias("estimate")))
+    miles = F.coalesce("miles", "route_miles", usual)
+    return flights.join(known, ["origin", "dest"], "left").join(F.broadcast(lines), "fold").select(
+        "flight_id", "elapse_time", (F.col("start") + F.col("slope") * miles).alias("estimate"))

@@ -308,10 +308,9 @@ def word_collocations(spark: SparkSession, tables_dir: str, min_count: int = 5)
         F.count("*").alias("count"))
     firsts = counts.groupBy("first_word").agg(F.sum("count").alias("a"))
     seconds = counts.groupBy("second_word").agg(F.sum("count").alias("b"))
-    every = firsts.agg(F.sum("a").alias("n"))  # one row
-    return (counts.filter(F.col("count") >= min_count).join(firsts, "first_word").join(seconds, "second_word")
-            .crossJoin(F.broadcast(every)).select(
-                "first_word", "second_word", "count", (F.col("count") / F.col("a") * F.col("n") / F.col("b")).alias("lift")))
+    every = counts.agg(F.sum("count")).scalar()
+    return counts.filter(F.col("count") >= min_count).join(firsts, "first_word").join(seconds, "second_word").select(
+        "first_word", "second_word", "count", (F.col("count") / F.col("a") * every / F.col("b")).alias("lift"))
 
 
 def user_tokenizer_small_words(spark: SparkSession, tables_dir: str) -> DataFrame:
