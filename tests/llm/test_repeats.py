@@ -32,6 +32,15 @@ def test_leaks_with_clashing_columns_and_no_items(spark):
     assert drop_leaks(docs, items.limit(0)).count() == 3
 
 
+def test_leaks_in_long_texts(spark):
+    """Hits don't carry their whole text along, which for the first text would take tens of gigabytes."""
+    item = " ".join(f"i{k}" for k in range(15))
+    texts = [f"{item} and " * 4000, *[f"{'x ' * n}{item}{' y' * 300}" for n in range(225, 275, 7)], "x " * 900]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {tuple(r) for r in find_leaks(docs, items).collect()} == {(i, 1, 13) for i in range(len(texts) - 1)}
+
+
 def test_long_equal_texts_take_seconds(spark):
     lines = [f"line {i}" for i in range(100_000)]
     docs = spark.createDataFrame([(1, "\n".join(lines)), (2, "\n".join([*lines, "one more"]))], "doc_id long, text string")

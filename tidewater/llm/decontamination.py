@@ -21,6 +21,8 @@ MASKS = (
 SPAN = 10
 #: Words compared in one stretch, and words looked at on either side of a hit.
 WINDOW, NEAR = 13, 12
+#: Words that a hit is compared by, and positions that are looked at together.
+AROUND, STRETCH = SPAN + 2 * NEAR, 256
 
 
 def normalized_words(text: Column) -> Column:
@@ -28,26 +30,39 @@ def normalized_words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
 
 
-def _seeds(rows: DataFrame, lengths: set[int], own_length: bool = False) -> DataFrame:
+def _stretches(texts: DataFrame) -> DataFrame:
+    """``words`` cut into stretches of ``STRETCH`` positions, so that no hit carries its whole text along.
+
+    Each has the words that a hit at its first or last position is compared with; they are null beyond the text.
+    """
+    others, beyond = [c for c in texts.columns if c != "words"], F.lit(None).cast("string")
+    padded = texts.select(*others, F.size("words").alias("n"), F.concat(
+        F.array_repeat(beyond, NEAR), "words", F.array_repeat(beyond, AROUND - NEAR - 1)).alias("padded"))
+    return padded.select(*others, "n", F.explode(F.transform(
+        F.sequence(F.lit(1), F.col("n"), F.lit(STRETCH)),
+        lambda first: F.slice("padded", first, STRETCH + AROUND - 1))).alias("words"))
+
+
+def _seeds(texts: DataFrame, lengths: set[int], own_length: bool = False) -> DataFrame:
     """One row per word position of ``words`` and mask that fits there, with the ``seed`` hash.
 
     Only masks for items of the ``lengths`` given are used, and with ``own_length`` only those for the row's own.
     """
-    at, n = rows.select("*", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("at")), F.size("words")
+    at, n = _stretches(texts).select("*", F.explode(F.sequence(F.lit(0), F.size("words") - AROUND)).alias("at")), F.col("n")
     hashes = []
     for i, (mask, least, most) in enumerate(MASKS):
         if any(least <= length <= (most or length) for length in lengths):
-            fits = F.col("at") + mask[-1] < n
+            seen = [F.get("words", F.col("at") + NEAR + k) for k in mask]
+            fits = seen[-1].isNotNull()
             if own_length:
                 fits &= n.between(least, most) if most else n >= least
-            hashes.append(F.when(fits, F.xxhash64(F.lit(i), *[F.get("words", F.col("at") + k) for k in mask])))
+            hashes.append(F.when(fits, F.xxhash64(F.lit(i), *seen)))
     return at.select("*", F.explode(F.array(*hashes)).alias("seed")).filter("seed is not null")
 
 
 def _around() -> Column:
     """The words from ``NEAR`` before a position to ``NEAR`` after its window; null beyond the text."""
-    return F.transform(F.sequence(F.col("at") - NEAR, F.col("at") + SPAN + NEAR - 1),
-                       lambda i: F.when(i >= 0, F.get("words", F.when(i >= 0, i).otherwise(0))))
+    return F.slice("words", F.col("at") + 1, AROUND)
 
 
 def _equal_bits(ours: Column, theirs: Column) -> Column:
@@ -59,7 +74,7 @@ def _equal_bits(ours: Column, theirs: Column) -> Column:
 def _most_equal(bits: Column) -> Column:
     """The most bits set in any ``WINDOW`` neighbouring ones."""
     return F.greatest(*[F.bit_count(F.shiftright(bits, i).bitwiseAND(F.lit((1 << WINDOW) - 1)))
-                        for i in range(SPAN + 2 * NEAR - WINDOW + 1)])
+                        for i in range(AROUND - WINDOW + 1)])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_equal: float = 0.8, key: str = "doc_id",
@@ -77,7 +92,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_equal: float = 0.8, ke
     # Which of the 13 kinds of length there are decides which masks the documents are read with.
     lengths = set(items.agg(F.collect_set(F.least(F.size("words"), F.lit(WINDOW)))).first()[0]) or {WINDOW}
     theirs = _seeds(items, lengths, own_length=True).select(
-        "item_id", "seed", F.least(F.size("words"), F.lit(WINDOW)).alias("length"), _around().alias("theirs"))
+        "item_id", "seed", F.least("n", F.lit(WINDOW)).alias("length"), _around().alias("theirs"))
     known = HashFilter(theirs.select("seed"))
     words = docs.filter(F.col(text).isNotNull()).select(
         F.col(key).alias("doc_id"), normalized_words(F.col(text)).alias("words"))
