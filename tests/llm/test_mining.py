@@ -10,9 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.llm import hard_negatives, phrases
+from tidewater.llm import hard_negatives, main_text, phrases
 from tidewater.llm.hard_negatives import mine_hard_negatives, whole_components
-from tidewater.llm.main_text import RUN, blocks_of, extract_main_text
+from tidewater.llm.main_text import RUN, blocks_of, extract_main_text, suffix_array
 from tidewater.llm.phrases import PhraseTrie, mine_phrases
 
 RNG = np.random.default_rng(3)
@@ -106,6 +106,29 @@ def test_repeated_blocks_of_a_host_go(spark):
     assert extract_main_text(pages.limit(0), F.col("host"), ["page_id"]).isEmpty()
 
 
+@pytest.mark.parametrize("host_chars", [main_text.HOST_CHARS, 0])
+def test_passages_of_a_named_article_stay_in_its_other_versions(spark, monkeypatch, host_chars):
+    monkeypatch.setattr(main_text, "HOST_CHARS", host_chars)
+    story, menu = " ".join(f"s{k}" for k in range(30)), "Home News Sport Weather Travel Books Music Film"
+    own = [" ".join(f"p{i}w{k}" for k in range(10)) for i in range(3)]
+    rows = [(0, "h", f"<nav>{menu}</nav><article><p>{own[0]}<p>{story}</article>")]
+    rows += [(i, "h", f"<p>{own[i]}<p>{story}<div>{menu}</div>") for i in (1, 2)] + [(3, "other", f"<p>{story}<p>{menu}")]
+    pages = spark.createDataFrame([*rows, rows[1]], "page_id long, host string, html string")
+    got = extract_main_text(pages.repartition(3), F.col("host"), ["page_id"])
+    want = [(i, f"{own[i]} {story}") for i in (0, 1, 1, 2)] + [(3, f"{story} {menu}")]
+    assert sorted((r.page_id, r.text) for r in got.collect()) == want
+
+
+@pytest.mark.parametrize("n_words", [1, 2, 30])
+@pytest.mark.parametrize("size", [1, RUN, 200])
+def test_suffix_array_equals_sorted_suffixes(size, n_words):
+    words = RNG.integers(0, n_words, size)
+    places, agrees = suffix_array(words)
+    suffixes = sorted(words[at:].tolist() for at in range(size))
+    assert [words[at:].tolist() for at in places] == suffixes
+    assert agrees.tolist() == [False] + [a[:RUN] == b[:RUN] for a, b in zip(suffixes, suffixes[1:])]
+
+
 def negatives_in_python(rows):
     found, known = set(), {i: (label, np.array(v)) for i, label, v in rows}
     for i, (label, v) in known.items():

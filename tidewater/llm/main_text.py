@@ -1,28 +1,34 @@
 """Main text of web pages, without the parts that surround it.
 
 Markup is read first: scripts, menus, footers, forms, adverts, comments and the like go, and where a page
-names its article, that is the text. Of pages that don't, the text is what their host doesn't repeat:
-the word streams of a host's pages stand in one suffix array, in which a long passage that several pages
-share lies in neighbouring places; blocks made up of such passages go and the rest stays.
+names its article, only that stays. Then the word streams of all pages of a host stand in one suffix array,
+in which a long passage that several pages share lies in neighbouring places. Blocks made up of such passages
+go and the rest stays.
+
+Articles quote each other and have copies, so a shared passage is only taken for the host's own if none of the
+articles that pages name has it.
 """
 
 from __future__ import annotations
 
 import html as markup
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidewater.llm.tables import settled
+from tidewater.llm.tables import HashFilter, settled
 
 #: Fewest words, marks between blocks included, of a passage that counts as repeated.
 RUN = 8
+#: Most characters of page source of a host whose suffixes one task sorts; those of larger hosts are dealt out.
+HOST_CHARS = 1 << 24
 #: Stands between the blocks of a page; no page may hold it.
 MARK = "\0"
 
@@ -121,34 +127,66 @@ def blocks_of(page: str) -> tuple[list[str], bool]:
     return [], True
 
 
-def _blocks(pages: DataFrame, keep: list[str], html: str) -> DataFrame:
-    """The columns ``keep``, ``blocks`` and ``named``, whether the page names its article."""
+def _blocks(pages: DataFrame) -> DataFrame:
+    """``host``, ``record``, ``blocks`` and ``named``, whether the page names its article."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [blocks_of(page.as_py() or "") for page in batch.column(0)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array([f[0] for f in found], pa.list_(pa.string())), pa.array([f[1] for f in found])],
-                [*keep, "blocks", "named"])
+                [*batch.columns[1:], pa.array([f[0] for f in found], pa.list_(pa.string())),
+                 pa.array([f[1] for f in found], pa.bool_())], ["host", "record", "blocks", "named"])
 
-    schema = T.StructType([*[pages.schema[c] for c in keep], T.StructField("blocks", T.ArrayType(T.StringType())),
+    schema = T.StructType([pages.schema["host"], pages.schema["record"], T.StructField("blocks", T.ArrayType(T.StringType())),
                            T.StructField("named", T.BooleanType())])
-    return pages.select(F.col(html).alias("page source"), *keep).mapInArrow(read, schema)
+    return pages.select("source", "host", "record").mapInArrow(read, schema)
+
+
+def suffix_array(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in ``words``, sorted by the suffixes that begin there, and whether each agrees with the one before.
+
+    Suffixes agree if their first ``RUN`` words do. A suffix's rank is the number of those that are smaller by
+    their first ``length`` words. That length about doubles each time, until no two suffixes tie.
+    """
+    rank, heads = np.zeros(len(words), np.int64), None
+    tied, after, length = np.arange(len(words)), words, 1
+    while True:
+        order = np.lexsort((after, rank[tied]))
+        tied, after, before = tied[order], after[order], rank[tied[order]]
+        old = np.diff(before, prepend=-1) != 0
+        new = old | (np.diff(after, prepend=after[:1]) != 0)
+        at = np.arange(len(tied))
+        rank[tied] = before + np.maximum.accumulate(at * new) - np.maximum.accumulate(at * old)
+        tied = tied[~(new & np.append(new[1:], True))]
+        if length == RUN:
+            heads = rank.copy()
+        if heads is not None and not len(tied):
+            break
+        step = length if length >= RUN else min(length, RUN - length)
+        # A suffix that ends is smaller than one that goes on.
+        after = np.append(rank, -1)[np.minimum(tied + step, len(words))]
+        length += step
+    places = np.argsort(rank)
+    return places, np.diff(heads[places], prepend=-1) == 0
 
 
-def repeated_passages(streams: DataFrame) -> DataFrame:
-    """Where the words of a stream begin a passage that another stream of its host has too.
+def repeated_passages(streams: dict[str, bool]) -> dict[str, np.ndarray]:
+    """Where in each stream a passage begins that another one has too, but none that is a named article.
 
-    ``streams`` has ``host``, ``stream`` (a key of the words) and ``words``; ``starts`` are the places, from 0.
-    Of the host's suffix array only the first ``RUN`` words of each suffix matter: suffixes that agree in
-    them are neighbours there, and their passage is repeated if they come from different streams. Equal
-    streams count as one, so a copied page keeps its text.
+    ``streams`` are all word streams of a host and whether they are named articles. Places count words from 0.
     """
-    once = streams.filter(F.size("words") >= RUN).dropDuplicates(["host", "stream"])
-    suffixes = once.select("host", "stream", "words", F.explode(F.sequence(F.lit(0), F.size("words") - RUN)).alias("at")).select(
-        "host", "stream", "at", F.xxhash64("host", F.slice("words", F.col("at") + 1, RUN)).alias("head"))
-    shared = suffixes.groupBy("head").agg(F.min("stream").alias("one"), F.max("stream").alias("other")).filter("one <> other")
-    return suffixes.join(shared, "head", "left_semi").groupBy("host", "stream").agg(F.collect_set("at").alias("starts"))
+    numbers = defaultdict(count().__next__)
+    # Each stream ends in a word of its own, so that no passage runs on into the next.
+    words = [np.array([*map(numbers.__getitem__, text.split(" ")), -1 - k]) for k, text in enumerate(streams)]
+    ends = np.cumsum([len(w) for w in words])
+    places, agrees = suffix_array(np.concatenate(words))
+    stream = np.searchsorted(ends, places, "right")
+    first, passage = np.flatnonzero(~agrees), np.cumsum(~agrees) - 1
+    shared = np.minimum.reduceat(stream, first) < np.maximum.reduceat(stream, first)
+    in_article = np.logical_or.reduceat(np.array([*streams.values()])[stream], first)
+    starts = np.sort(places[(shared & ~in_article)[passage]])
+    parts = zip(np.split(starts, np.searchsorted(starts, ends)), ends, words)
+    return {stream: part - end + len(w) for stream, (part, end, w) in zip(streams, parts)}
 
 
 def unique_blocks(blocks: list[str], starts: list[int]) -> list[str]:
@@ -164,6 +202,39 @@ def unique_blocks(blocks: list[str], starts: list[int]) -> list[str]:
     return [block for block, keep in zip(blocks, unique) if keep] or blocks
 
 
+def _host_texts(pages: pa.Table) -> pa.Table:
+    """``record`` and ``text`` of all pages of one host. Equal streams count as one, so a copied page keeps its text."""
+    texts = pages["blocks"].to_pylist()
+    # A mark stands before and after each block.
+    own = [" ".join([MARK, *(part for block in blocks for part in (block, MARK))]) for blocks in texts]
+    streams: dict[str, bool] = {}
+    for stream, named in zip(own, pages["named"].to_pylist()):
+        streams[stream] = named or streams.get(stream, False)
+    starts = repeated_passages(streams)
+    found = [" ".join(unique_blocks(blocks, starts[stream]) if len(starts[stream]) else blocks) for blocks, stream in zip(texts, own)]
+    return pa.table({"record": pages["record"], "text": pa.array(found, pa.string())})
+
+
+def passages_of_large_hosts(pages: DataFrame) -> DataFrame:
+    """``repeated_passages`` for hosts of any size: ``starts`` by ``host`` and ``stream``, a key of the blocks.
+
+    Suffixes are dealt out by their first ``RUN`` words and sorted by them in each task, so those that agree are
+    neighbours there too. Named articles lose nothing, so of their suffixes only those go along that may agree
+    with one of another page.
+    """
+    mark = F.array(F.lit(MARK))
+    words = F.flatten(F.concat(F.array(mark), F.transform("blocks", lambda b: F.concat(F.split(b, " "), mark))))
+    heads = F.transform(F.sequence(F.lit(0), F.size("words") - RUN), lambda at: F.xxhash64("host", F.slice("words", at + 1, RUN)))
+    suffixes = pages.select("host", "stream", "named", words.alias("words")).filter(F.size("words") >= RUN).select(
+        "host", "stream", "named", F.posexplode(heads).alias("at", "head"))
+    unnamed = HashFilter(suffixes.filter("not named").select("head"))
+    neighbours = Window.partitionBy("head")
+    return suffixes.filter(~F.col("named") | unnamed.may_hold(F.col("head"))).select(
+        "host", "stream", "at", (F.min("stream").over(neighbours) < F.max("stream").over(neighbours)).alias("shared"),
+        F.max("named").over(neighbours).alias("in_article"),
+    ).filter("shared and not in_article").groupBy("host", "stream").agg(F.collect_set("at").alias("starts"))
+
+
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pairs = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
@@ -176,18 +247,19 @@ def extract_main_text(pages: DataFrame, host: Column, keep: list[str], html: str
 
     Character references are decoded; white space becomes one space within a block and between blocks.
     Null and empty pages, and those without main text, have an empty text. Repeated rows are treated
-    alike, and columns of ``keep`` named ``text`` or ``n_chars`` are replaced.
+    alike, and columns of ``keep`` named ``text`` or ``n_chars`` are replaced. Pages without a host count
+    as those of one.
     """
     keep = [c for c in keep if c.lower() not in ("text", "n_chars")]
-    rows = pages.select(host.alias("host"), html, F.struct(*[F.col(f"`{c}`") for c in keep]).alias("record"))
-    read = settled(_blocks(rows, ["host", "record"], html), "blocks")
-    mark = F.array(F.lit(MARK))
-    words = F.flatten(F.concat(F.array(mark), F.transform("blocks", lambda b: F.concat(F.split(b, " "), mark))))
-    stream = F.xxhash64("blocks")
-    unnamed = read.filter("not named").select("*", stream.alias("stream"))
-    repeated = repeated_passages(unnamed.select("host", "stream", words.alias("words")))
-    texts = read.filter("named").select("record", F.array_join("blocks", " ").alias("text"))
-    record = T.StructType([read.schema["record"], T.StructField("text", T.StringType())])
-    texts = texts.unionByName(unnamed.join(repeated, ["host", "stream"], "left").select("record", "blocks", "starts")
+    rows = pages.select(F.coalesce(host, F.lit("")).alias("host"), F.col(html).alias("source"),
+                        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("record"))
+    record = T.StructType([rows.schema["record"], T.StructField("text", T.StringType())])
+    large = settled(rows.groupBy("host").agg(F.sum(F.length("source")).alias("chars")).filter(
+        F.col("chars") > HOST_CHARS).select("host"), "large-hosts")
+    texts = _blocks(rows.join(large, "host", "left_anti")).groupBy("host").applyInArrow(_host_texts, record)
+
+    read = settled(_blocks(rows.join(large, "host", "left_semi")).withColumn("stream", F.xxhash64("blocks")), "blocks")
+    repeated = settled(passages_of_large_hosts(read), "passages")
+    texts = texts.unionByName(read.join(repeated, ["host", "stream"], "left").select("record", "blocks", "starts")
                               .mapInArrow(_without_repeats, record))
     return texts.select("record.*", "text", F.char_length("text").cast("long").alias("n_chars"))
